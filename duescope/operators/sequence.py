@@ -1,0 +1,217 @@
+"""Ordered scans within groups that stay balanced when one group is huge.
+
+A window ``partitionBy(customer)`` sends all of a customer's rows to one
+task; when one key holds a third of the data, that task holds a third of the
+data. These scans instead sort the whole table by (group, order) with range
+partitioning, whose boundaries are sampled over the full sort key and so can
+fall inside a group. Each task scans its sorted slice with pandas over Arrow
+batches; what crosses a slice boundary is a one-row state per task (the last
+key and the running values), which the driver chains in partition order and
+hands back to the tasks. The sorted table is checkpointed to the shared
+checkpoint folder first, so both passes see the same partitions and a lost
+executor does not recompute the sort.
+
+Modes:
+
+* ``previous``: the previous row's values in the group (``prev_<col>``) and
+  ``__has_prev``;
+* ``carry``: nulls replaced by the last non-null value earlier in the group
+  (``carry_<col>``);
+* ``cumsum``: running sums in the group, current row included (``sum_<col>``).
+"""
+
+from __future__ import annotations
+
+import pickle
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, BooleanType, IntegerType, StructField, StructType
+
+from pyspark import StorageLevel
+
+from duescope.session import checkpoint_root, has_checkpoint_dir
+
+_PID = "__pid"
+_PREFIX = {"previous": "prev_", "carry": "carry_", "cumsum": "sum_"}
+
+
+def _sorted_slices(df: DataFrame, keys: list[str], order: list[str], num_partitions: int | None) -> DataFrame:
+    """The table range-partitioned and sorted by (keys, order), pinned so both
+    passes see the same slices: checkpointed to the shared checkpoint folder
+    when the session names one, else persisted (the range sort is
+    deterministic for a unique order, so a recomputed slice is identical)."""
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cols = [F.col(c) for c in keys + order]
+    s = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+    if has_checkpoint_dir(spark):
+        checkpoint_root(spark)
+        s = s.checkpoint(eager=True)
+    else:
+        s = s.persist(StorageLevel.MEMORY_AND_DISK)
+    return s.withColumn(_PID, F.spark_partition_id())
+
+
+def _runs(keys_frame: pd.DataFrame, prev_key) -> pd.Series:
+    """True where a row starts a new group (its key differs from the row before)."""
+    if len(keys_frame) == 0:
+        return pd.Series([], dtype=bool)
+    tup = list(keys_frame.itertuples(index=False, name=None))
+    before = [prev_key] + tup[:-1]
+    return pd.Series([a != b for a, b in zip(tup, before)], index=keys_frame.index)
+
+
+class _Scanner:
+    """Per-task scan over sorted batches, carrying state across batches."""
+
+    def __init__(self, mode: str, keys: list[str], cols: list[str], state):
+        self.mode, self.keys, self.cols = mode, keys, cols
+        # state: (key tuple or a sentinel, {col: value})
+        self.key, self.vals = state if state is not None else (_NoKey, {})
+
+    def step(self, pdf: pd.DataFrame) -> pd.DataFrame:
+        if len(pdf) == 0:
+            return pdf
+        new = _runs(pdf[self.keys], self.key)
+        gid = new.cumsum()
+        cont = gid == 0  # rows continuing the group carried into this batch
+        out = pdf.copy()
+        if self.mode == "previous":
+            for c in self.cols:
+                first = self.vals.get(c)
+                shifted = pdf[c].shift(1).astype(object)
+                shifted.iloc[0] = first
+                out[f"prev_{c}"] = shifted.where(~new, None)
+            out["__has_prev"] = ~new
+        elif self.mode == "carry":
+            for c in self.cols:
+                filled = pdf[c].astype(object).groupby(gid).ffill()
+                seed = self.vals.get(c)
+                if seed is not None:
+                    filled = filled.where(~(cont & filled.isna()), seed)
+                out[f"carry_{c}"] = filled
+        else:
+            for c in self.cols:
+                run = pdf[c].fillna(0).groupby(gid).cumsum()
+                seed = self.vals.get(c, 0) or 0
+                out[f"sum_{c}"] = run + cont.astype(int) * seed
+        self._advance(pdf, out, new)
+        return out
+
+    def _advance(self, pdf: pd.DataFrame, out: pd.DataFrame, new: pd.Series) -> None:
+        last_key = tuple(pdf[self.keys].iloc[-1])
+        if self.mode == "previous":
+            self.vals = {c: _py(pdf[c].iloc[-1]) for c in self.cols}
+        elif self.mode == "carry":
+            self.vals = {c: _py(out[f"carry_{c}"].iloc[-1]) for c in self.cols}
+        else:
+            self.vals = {c: _py(out[f"sum_{c}"].iloc[-1]) for c in self.cols}
+        self.key = last_key
+
+
+class _NoKeyType:
+    def __eq__(self, other):
+        return False
+
+    def __ne__(self, other):
+        return True
+
+    def __hash__(self):
+        return 0
+
+
+_NoKey = _NoKeyType()
+
+
+def _py(v):
+    if v is None:
+        return None
+    try:
+        if pd.isna(v):
+            return None
+    except (TypeError, ValueError):
+        pass
+    return v.item() if hasattr(v, "item") else v
+
+
+def _scan(df: DataFrame, keys: list[str], order: list[str], cols: list[str], mode: str,
+          num_partitions: int | None = None) -> DataFrame:
+    s = _sorted_slices(df, keys, order, num_partitions)
+
+    # pass 1: each slice's outgoing state, assuming it starts a fresh group
+    def summarize(batches):
+        scanner = None
+        pid = None
+        first_key = None
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            if scanner is None:
+                pid = int(pdf[_PID].iloc[0])
+                first_key = tuple(pdf[keys].iloc[0])
+                scanner = _Scanner(mode, keys, cols, None)
+            scanner.step(pdf)
+        if scanner is not None:
+            yield pd.DataFrame({_PID: [pid], "__s": [pickle.dumps((first_key, scanner.key, scanner.vals))]})
+
+    summary_schema = StructType([StructField(_PID, IntegerType()), StructField("__s", BinaryType())])
+    rows = s.mapInPandas(summarize, summary_schema).collect()
+    parts = sorted((r[_PID], pickle.loads(r["__s"])) for r in rows)
+
+    # chain the states in slice order on the driver (one small row per slice)
+    carry_in = {}
+    state = None
+    for pid, (first_key, last_key, vals) in parts:
+        carry_in[pid] = state
+        if mode == "previous" or state is None or first_key != state[0] or last_key != first_key:
+            state = (last_key, vals)
+        else:
+            if mode == "carry":
+                merged = {c: (vals.get(c) if vals.get(c) is not None else state[1].get(c)) for c in cols}
+            else:
+                merged = {c: (vals.get(c) or 0) + (state[1].get(c) or 0) for c in cols}
+            state = (last_key, merged)
+
+    # pass 2: rescan each slice starting from its incoming state
+    def apply(batches):
+        scanner = None
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            if scanner is None:
+                scanner = _Scanner(mode, keys, cols, carry_in.get(int(pdf[_PID].iloc[0])))
+            yield scanner.step(pdf).drop(columns=[_PID])
+
+    prefix = _PREFIX[mode]
+    fields = [f for f in s.schema.fields if f.name != _PID]
+    by_name = {f.name: f for f in fields}
+    extra = []
+    for c in cols:
+        t = by_name[c].dataType
+        if mode == "cumsum":
+            t = s.select(F.sum(c)).schema.fields[0].dataType
+        extra.append(StructField(f"{prefix}{c}", t, True))
+    if mode == "previous":
+        extra.append(StructField("__has_prev", BooleanType(), False))
+    return s.mapInPandas(apply, StructType(fields + extra))
+
+
+def previous_in_group(df: DataFrame, keys: list[str], order: list[str], cols: list[str],
+                      num_partitions: int | None = None) -> DataFrame:
+    """Adds ``prev_<col>`` (previous row in the group by ``order``) and
+    ``__has_prev``. ``order`` should make rows unique within a group."""
+    return _scan(df, keys, order, cols, "previous", num_partitions)
+
+
+def carry_forward(df: DataFrame, keys: list[str], order: list[str], cols: list[str],
+                  num_partitions: int | None = None) -> DataFrame:
+    """Adds ``carry_<col>``: the value, or the last non-null one before it in the group."""
+    return _scan(df, keys, order, cols, "carry", num_partitions)
+
+
+def running_sum(df: DataFrame, keys: list[str], order: list[str], cols: list[str],
+                num_partitions: int | None = None) -> DataFrame:
+    """Adds ``sum_<col>``: running sum within the group, current row included."""
+    return _scan(df, keys, order, cols, "cumsum", num_partitions)

@@ -53,9 +53,11 @@ def normalize_payments(payment_rows: DataFrame) -> DataFrame:
                      *PAYMENT_TEXT_COLUMNS)
 
 
-def normalize_calls(ivr_calls: DataFrame) -> DataFrame:
-    """One typed call per raw dialer row, repeats kept."""
+def normalize_calls(ivr_calls: DataFrame, with_voice_file: bool = False) -> DataFrame:
+    """One typed call per raw dialer row, repeats kept. ``with_voice_file``
+    adds the recording file name (blank as null) as ``voice_file``."""
     start = parse_timestamp("startDate")
+    extra = [blank_to_null("voiceFileName").alias("voice_file")] if with_voice_file else []
     return ivr_calls.select(
         normalize_key("CustomerID").alias("customer_id"),
         normalize_mobile("mobileNumber").alias("mobile"),
@@ -72,6 +74,7 @@ def normalize_calls(ivr_calls: DataFrame) -> DataFrame:
         blank_to_null("circle").alias("circle"),
         blank_to_null("operator").alias("operator"),
         blank_to_null("file_name").alias("file_name"),
+        *extra,
     )
 
 

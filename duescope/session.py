@@ -36,6 +36,10 @@ def build_session(master: str | None = None, app_name: str = "duescope",
     return b.getOrCreate()
 
 
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    return bool(spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir())
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, applying it to the
     SparkContext when only the SQL setting carries it."""

@@ -3,7 +3,7 @@ import tempfile
 
 import pytest
 
-from duescope.session import build_session
+from duescope.session import build_session, has_checkpoint_dir
 
 
 def data_root() -> str:
@@ -18,8 +18,8 @@ def sf_dir(sf: str = "sf0.01") -> str:
 def spark():
     s = build_session("local[4]", app_name="duescope-tests", shuffle_partitions=8)
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="duescope-ckpt-"))
+    if not has_checkpoint_dir(s):
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="duescope-ckpt-"))
     yield s
     s.stop()
 
