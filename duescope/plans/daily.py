@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from duescope.plans import duckdb_sql as Q
 from duescope.plans import reports as R
 from duescope.plans.normalize import allocation_keys, label_comments, normalize_calls, normalize_payments
+from duescope.sources.drops import Drop, read_allocation_workbooks, read_payment_drop
 from duescope.sources.stages import optional_stage, store_and_reload, write_stage
 from duescope.sources.tables import TableFolder
 
@@ -57,6 +58,24 @@ def run_payments_report(spark: SparkSession, folder: str, as_of=AS_OF,
     return store_and_reload(out, stage_dir, "payments")
 
 
+def run_payments_report_from_drop(spark: SparkSession, folder: str, drop_folder: str, as_of=AS_OF,
+                                  stage_dir: str | None = None) -> DataFrame:
+    """MTD payments per allocated customer, reading every payment export file
+    of ``drop_folder`` (CSV or Excel, headers reconciled per file)."""
+    rows = read_payment_drop(spark, drop_folder).rows
+    return run_payments_report(spark, folder, as_of, stage_dir, payment_rows=rows)
+
+
+def allocation_keys_from_workbooks(spark: SparkSession, workbook_folder: str,
+                                   stage_dir: str | None = None) -> Drop:
+    """Distinct normalized keys of every allocation workbook in a folder; each
+    workbook names its key column its own way. Keyless workbooks are reported
+    in ``rejects`` with the headers they have."""
+    d = read_allocation_workbooks(spark, workbook_folder)
+    keys = allocation_keys(d.rows.select("customer_id"))
+    return Drop(store_and_reload(keys, stage_dir, "allocation"), d.rejects)
+
+
 def run_comments_report(spark: SparkSession, folder: str, as_of=AS_OF,
                         stage_dir: str | None = None) -> DataFrame:
     t = TableFolder(spark, folder)
