@@ -15,36 +15,29 @@ from pyspark.sql import functions as F
 
 from duescope.functions.text import col_of, strip_ws
 
-# Accepted layouts, tried in this order. Each entry is
-# (name, regex, group index of year, month, day, hour, minute, second);
-# 0 means "not present, use 0".
+# Accepted layouts: ISO ``yyyy-MM-dd`` with an optional `` HH:mm:ss``, and
+# month-first ``M/d/yyyy`` with an optional `` H:mm`` or `` H:mm:ss``. Each is
+# one regular expression; its groups are
+# (name, regex, group index of year, month, day, hour, minute, second).
 _LAYOUTS = {
-    "yyyy-MM-dd HH:mm:ss": (r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$",
-                            1, 2, 3, 4, 5, 6),
-    "yyyy-MM-dd": (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$", 1, 2, 3, 0, 0, 0),
-    "M/d/yyyy H:mm:ss": (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2})$",
-                         3, 1, 2, 4, 5, 6),
-    "M/d/yyyy H:mm": (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$",
-                      3, 1, 2, 4, 5, 0),
-    "M/d/yyyy": (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", 3, 1, 2, 0, 0, 0),
+    "iso": (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?: ([0-9]{2}):([0-9]{2}):([0-9]{2}))?$", 1, 2, 3, 4, 5, 6),
+    "us": (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(?: ([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?)?$",
+           3, 1, 2, 4, 5, 6),
 }
 
 # Default layout order for export files: ISO first, then month-first US forms.
-DEFAULT_LAYOUTS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd", "M/d/yyyy H:mm:ss", "M/d/yyyy H:mm", "M/d/yyyy")
+DEFAULT_LAYOUTS = ("iso", "us")
 
 
 def _parse_layout(s: Column, layout: str) -> Column:
     pattern, y, mo, d, h, mi, se = _LAYOUTS[layout]
 
     def part(i: int) -> Column:
-        if i == 0:
-            return F.lit(0)
-        return F.regexp_extract(s, pattern, i).cast("int")
+        return F.coalesce(F.regexp_extract(s, pattern, i).try_cast("int"), F.lit(0))
 
-    sec = part(se).cast("decimal(8,6)")
     return F.when(
         s.rlike(pattern),
-        F.try_make_timestamp_ntz(part(y), part(mo), part(d), part(h), part(mi), sec),
+        F.try_make_timestamp_ntz(part(y), part(mo), part(d), part(h), part(mi), part(se).cast("decimal(8,6)")),
     )
 
 

@@ -222,6 +222,22 @@ def best_hour_to_call(calls: DataFrame, prior_weight: float = 5.0) -> DataFrame:
         F.col("attempts").cast("bigint"))
 
 
+# --------------------------------------------------------------------------- identity clusters
+def phone_identity_clusters(calls: DataFrame) -> DataFrame:
+    """Customers linked through shared dialed numbers, directly or in chains.
+    The cluster id is the least customer key of the component."""
+    from duescope.operators.graph import min_label_components
+
+    edges = (calls.where(F.col("customer_id").isNotNull() & F.col("mobile").isNotNull())
+             .select("customer_id", "mobile").distinct())
+    labels = min_label_components(edges, "customer_id", "mobile")
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
+    mobiles = (edges.join(labels, "customer_id").select("label", "mobile").distinct()
+               .groupBy("label").agg(F.count(F.lit(1)).alias("mobiles")))
+    return (labels.join(sizes, "label").join(mobiles, "label")
+            .select("customer_id", F.col("label").alias("cluster_id"), "cluster_size", "mobiles"))
+
+
 # --------------------------------------------------------------------------- runners
 def _calls(spark, folder) -> DataFrame:
     return normalize_calls(TableFolder(spark, folder).ivr_calls)
@@ -288,6 +304,10 @@ def run_call_audit_sample(spark: SparkSession, folder: str, k: int = 20, seed: i
     return call_audit_sample(calls, k, seed)
 
 
+def run_phone_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return phone_identity_clusters(_calls(spark, folder))
+
+
 def run_best_hour_to_call(spark: SparkSession, folder: str) -> DataFrame:
     return best_hour_to_call(_calls(spark, folder))
 
