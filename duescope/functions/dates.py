@@ -16,29 +16,31 @@ from pyspark.sql import functions as F
 from duescope.functions.text import col_of, strip_ws
 
 # Accepted layouts: ISO ``yyyy-MM-dd`` with an optional `` HH:mm:ss``, and
-# month-first ``M/d/yyyy`` with an optional `` H:mm`` or `` H:mm:ss``. Each is
-# one regular expression; its groups are
-# (name, regex, group index of year, month, day, hour, minute, second).
-_LAYOUTS = {
-    "iso": (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?: ([0-9]{2}):([0-9]{2}):([0-9]{2}))?$", 1, 2, 3, 4, 5, 6),
-    "us": (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(?: ([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?)?$",
-           3, 1, 2, 4, 5, 6),
-}
+# month-first ``M/d/yyyy`` with an optional `` H:mm`` or `` H:mm:ss``. Each
+# is checked with one regular expression; the parts are then cut out with
+# ``substring`` (fixed positions) or one ``split``, which is cheaper than a
+# regular-expression extract per part.
+_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+_US = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}( [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?)?$"
 
 # Default layout order for export files: ISO first, then month-first US forms.
 DEFAULT_LAYOUTS = ("iso", "us")
 
 
-def _parse_layout(s: Column, layout: str) -> Column:
-    pattern, y, mo, d, h, mi, se = _LAYOUTS[layout]
+def _num(c: Column) -> Column:
+    return F.coalesce(c.try_cast("int"), F.lit(0))
 
-    def part(i: int) -> Column:
-        return F.coalesce(F.regexp_extract(s, pattern, i).try_cast("int"), F.lit(0))
 
-    return F.when(
-        s.rlike(pattern),
-        F.try_make_timestamp_ntz(part(y), part(mo), part(d), part(h), part(mi), part(se).cast("decimal(8,6)")),
-    )
+def _parse_layout(s: Column, layout: str) -> Column:
+    if layout == "iso":
+        y, mo, d, h, mi, se = (F.substring(s, p, n) for p, n in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2)))
+        pattern = _ISO
+    else:
+        parts = F.split(s, "[/ :]")
+        mo, d, y, h, mi, se = (F.try_element_at(parts, F.lit(i)) for i in range(1, 7))
+        pattern = _US
+    return F.when(s.rlike(pattern), F.try_make_timestamp_ntz(
+        _num(y), _num(mo), _num(d), _num(h), _num(mi), _num(se).cast("decimal(8,6)")))
 
 
 def parse_timestamp(c: str | Column, layouts: tuple[str, ...] = DEFAULT_LAYOUTS) -> Column:

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -205,7 +206,8 @@ def ivr_features(ivr_calls: DataFrame, as_of=DEFAULT_AS_OF, date_column: str | N
     and a join; the day list comes from one small distinct job.
     """
     no_disp = "disposition" not in ivr_calls.columns
-    long = ivr_long(ivr_calls, as_of, date_column)
+    # the narrow month projection is read twice (day list, then counts): keep it
+    long = ivr_long(ivr_calls, as_of, date_column).persist(StorageLevel.MEMORY_AND_DISK)
     ai_days, ci_days = ivr_days(long)
     if no_disp:
         ci_days = list(ai_days)
