@@ -1,41 +1,58 @@
-"""Connected components of a bipartite graph, as iterated joins.
-
-Customers and phone numbers are the two node kinds; an edge means some call
-row carried both. Every customer starts labelled with its own key; each round
-gives every number the least label of its customers and every customer the
-least label of its numbers, until no label changes. Each round is two
-shuffles on the edge list and ends with a checkpoint, so lineage stays short
-and a lost executor recomputes one round, not the whole history.
-"""
+"""Connected components over an edge table, in rounds that grow with the
+logarithm of the longest chain."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duescope.session import checkpoint_root, has_checkpoint_dir
-
-
-def _pin(df: DataFrame) -> DataFrame:
-    if has_checkpoint_dir(df.sparkSession):
-        checkpoint_root(df.sparkSession)
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def min_label_components(edges: DataFrame, left: str, right: str, max_rounds: int = 100) -> DataFrame:
-    """(left node, component label) where the label is the least left key in
-    the component. ``edges`` holds distinct (left, right) pairs."""
-    e = _pin(edges.select(left, right).distinct())
-    labels = _pin(e.select(left).distinct().withColumn("label", F.col(left)))
-    for _ in range(max_rounds):
-        right_label = e.join(labels, left).groupBy(right).agg(F.min("label").alias("label"))
-        new = (e.join(right_label, right).groupBy(left).agg(F.min("label").alias("new_label"))
-               .join(labels, left).select(left, F.least("new_label", "label").alias("label"),
-                                          (F.col("new_label") < F.col("label")).alias("changed")))
-        new = _pin(new)
-        if not new.where("changed").take(1):
-            return new.select(left, "label")
-        labels = new.select(left, "label")
-    raise RuntimeError("components did not converge")
+from duescope.session import scratch_path
+
+
+def _stored(df: DataFrame) -> DataFrame:
+    path = scratch_path(df.sparkSession, "components")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _to_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
+    """Move the edges of each node ``u`` to its smallest neighbour (or itself).
+
+    With ``larger_only`` the neighbours above ``u`` move; otherwise each edge
+    is seen from its larger end, and ``u`` moves along with its neighbours.
+    """
+    seen = edges.union(edges.select("v", "u")).toDF("u", "v") if larger_only else edges
+    # the least neighbour is found by a grouped minimum, combined before the shuffle
+    least = seen.groupBy("u").agg(F.min("v").alias("m")).select(
+        F.col("u").alias("k"), F.least("u", "m").alias("m"))
+    joined = seen.join(least, seen.u == least.k)
+    if larger_only:
+        moved = joined.where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    else:
+        moved = joined.select(F.col("v").alias("u"), F.col("m").alias("v")).union(least.select("k", "m"))
+    return moved.where("u <> v").distinct()
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``(node, component)`` for every node of an undirected edge table; the
+    component is its smallest node. Null ends are ignored.
+
+    Alternates two steps until the edges form stars: larger neighbours move to
+    the least neighbour of a node, then smaller ones do. Each round is written
+    to the shared checkpoint folder, so a lost executor repeats one round only.
+    Edges never outnumber those given, whatever the size of a component.
+    """
+    a, b = F.col(src), F.col(dst)
+    nodes = edges.where(a.isNotNull() & b.isNotNull())
+    current = _stored(nodes.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct())
+    loops = current.where("u = v").select("u", "v")
+    links = current.where("u > v")
+    before = None
+    while True:
+        links = _stored(_to_smallest(_to_smallest(links, True), False))
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if tuple(state) == before:
+            break
+        before = tuple(state)
+    members = links.union(links.select("v", "v")).union(loops)
+    return members.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("component"))

@@ -226,16 +226,19 @@ def best_hour_to_call(calls: DataFrame, prior_weight: float = 5.0) -> DataFrame:
 def phone_identity_clusters(calls: DataFrame) -> DataFrame:
     """Customers linked through shared dialed numbers, directly or in chains.
     The cluster id is the least customer key of the component."""
-    from duescope.operators.graph import min_label_components
-
-    edges = (calls.where(F.col("customer_id").isNotNull() & F.col("mobile").isNotNull())
-             .select("customer_id", "mobile").distinct())
-    labels = min_label_components(edges, "customer_id", "mobile")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    mobiles = (edges.join(labels, "customer_id").select("label", "mobile").distinct()
-               .groupBy("label").agg(F.count(F.lit(1)).alias("mobiles")))
-    return (labels.join(sizes, "label").join(mobiles, "label")
-            .select("customer_id", F.col("label").alias("cluster_id"), "cluster_size", "mobiles"))
+    from duescope.operators.graph import connected_components
+
+    dialed = (calls.where(F.col("customer_id").isNotNull() & F.col("mobile").isNotNull())
+              .select("customer_id", "mobile").distinct())
+    # each number links its customers to the least of them, so links never outnumber rows
+    least = dialed.groupBy("mobile").agg(F.min("customer_id").alias("least"))
+    labels = connected_components(dialed.join(least, "mobile"), "customer_id", "least").toDF("customer_id", "cluster_id")
+    # counted per least customer first: a large cluster meets in one task as a few partial sums
+    members = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    numbers = (least.groupBy(F.col("least").alias("customer_id")).agg(F.count(F.lit(1)).alias("n"))
+               .join(labels, "customer_id").groupBy("cluster_id").agg(F.sum("n").alias("mobiles")))
+    return (labels.join(members, "cluster_id").join(numbers, "cluster_id")
+            .select("customer_id", "cluster_id", "cluster_size", "mobiles"))
 
 
 # --------------------------------------------------------------------------- runners
