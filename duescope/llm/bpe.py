@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from duescope.llm.common import WHITE_SPACE, as_bytes, map_batches
+from duescope.llm.common import WHITE_SPACE, as_bytes, map_batches, stored
 
 #: Longer words are never in the table, which keeps its size proven.
 MAX_WORD_BYTES = 64
@@ -67,9 +67,17 @@ def common_word_table(docs: DataFrame, definition: str, common_words: int) -> di
     """The commonest words with their ids (as 32-bit integers in a row) and
     their decoded text."""
     spark = docs.sparkSession
-    words = docs.select(F.explode(F.split("text", WHITE_SPACE + "+")).alias("word")).groupBy("word").count()
-    common = (words.where((F.octet_length("word") <= MAX_WORD_BYTES) & (F.col("word") != ""))
-              .orderBy(F.desc("count"), "word").limit(common_words).select("word"))
+    words = stored(docs.select(F.explode(F.split("text", WHITE_SPACE + "+")).alias("word")).groupBy("word").count()
+                   .where((F.octet_length("word") <= MAX_WORD_BYTES) & (F.col("word") != "")), "words")
+    # the least count that few enough words reach, in steps of a twentieth of a power of two
+    step = F.floor(F.log2("count") * 20)
+    least, taken = 0, 0
+    for row in words.groupBy(step.alias("step")).agg(F.count("*").alias("n")).orderBy(F.desc("step")).collect():
+        taken += row["n"]
+        if taken > common_words:
+            least = row["step"] + 1
+            break
+    common = words.where(step >= least).select("word")
 
     def rows(batch: pa.RecordBatch) -> dict[str, list]:
         return {"word": batch.column(0), "ids": encode_words(definition, as_bytes(batch.column(0)))}
