@@ -8,7 +8,8 @@ how often words and tags of each kind lie inside it.
 
 Menus, page headers and footers, sidebars, notices, adverts, forms and reader
 comments are left out of the text also where they stand inside the article, and
-an ``article`` or ``main`` element around the found stretch is taken whole.
+an ``article`` or ``main`` element around the found stretch is taken whole, as
+are headings right before it.
 
 Rows: null and empty pages give an empty text, and so do pages with no word that
 scores positive. Unclosed and stray tags, cut-off pages and pages without any
@@ -38,6 +39,7 @@ CONTAINERS = frozenset("address article aside body center details dialog div fie
                        "main menu nav ol section table ul".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp "
                    "small span strike strong sub sup time tt u var wbr".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BOILERPLATE = frozenset("aside dialog fieldset footer form menu nav".split())
 #: First or last parts of class names and ids of what is no content.
 HINTS = frozenset("ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
@@ -147,9 +149,15 @@ def main_text(html: str | None, scores: ContentScores) -> str:
         total += scores.of(piece)
         if total > best[0]:
             best = (total, start, at + 1)
-    found = page[best[1]:best[2]]
-    if not found:
+    if not best[0]:
         return ""
+    start = best[1]
+    for at in range(start - 1, -1, -1):  # a short heading can't outweigh the tags after it
+        if page[at].text is not None:
+            if page[at].boilerplate or page[at].kind not in HEADINGS:
+                break
+            start = at
+    found = page[start:best[2]]
     words = [p for p in found if p.text is not None and not p.boilerplate]
     around = set.intersection(*(set(p.mains) for p in words)) if words else set()
     if around:  # the outermost article or main element that holds all of it

@@ -112,7 +112,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, max_docs: int = 15_000) ->
                 "found": [indicators(t) for t in as_bytes(batch.column(0))]}
 
     # the sample is bounded by max_docs, so it is small enough to be sent to every task and back
-    chosen = docs.join(F.broadcast(sample), docs["doc_id"] == sample["labelled_id"]).select("text", "quality")
+    texts = docs.select("doc_id", "text")
+    chosen = texts.join(F.broadcast(sample), texts["doc_id"] == sample["labelled_id"]).select("text", "quality")
     table = map_batches(chosen, rows, "good boolean, found array<int>").toArrow().to_pandas()
     found, good = list(table["found"]), table["good"].to_numpy(dtype=bool)
     if good.all() or not good.any():

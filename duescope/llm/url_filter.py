@@ -135,12 +135,12 @@ def learn_urls(ruled: DataFrame) -> UrlModel:
 
 
 def _best_cut(bins: pd.DataFrame) -> float:
-    """The score that tells both sides apart best, each side weighing the same;
-    of equally good ones the lowest, so that doubt allows."""
+    """The score that tells both sides apart best, each side weighing the same.
+    It is never above zero: what is likelier an accepted address is allowed."""
     sides = [bins[bins["extra"].astype(bool) == side] for side in (True, False)]
     kept = [lambda cut, s=s: s.loc[s["at"] >= cut, "count"].sum() / s["count"].sum() for s in sides]
     cuts = sorted({float(x) for x in bins["at"]})
-    return max(cuts, key=lambda cut: kept[0](cut) - kept[1](cut)) - 0.005
+    return min(max(cuts, key=lambda cut: kept[0](cut) - kept[1](cut)) - 0.005, 0.0)
 
 
 def scored(rows: DataFrame, model: UrlModel) -> DataFrame:
