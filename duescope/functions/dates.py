@@ -20,8 +20,8 @@ from duescope.functions.text import col_of, strip_ws
 # is checked with one regular expression; the parts are then cut out with
 # ``substring`` (fixed positions) or one ``split``, which is cheaper than a
 # regular-expression extract per part.
-_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
-_US = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}( [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?)?$"
+_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-5][0-9])?$"
+_US = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}( [0-9]{1,2}:[0-9]{2}(:[0-5][0-9])?)?$"
 
 # Default layout order for export files: ISO first, then month-first US forms.
 DEFAULT_LAYOUTS = ("iso", "us")

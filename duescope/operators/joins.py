@@ -5,40 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that may be shipped to every executor.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def bounded_rows(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows. Reads at most
-    ``max_rows + 1`` rows, so the check itself stays bounded."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is proven small;
-    otherwise leave it to a shuffle join (adaptive execution may still pick
-    a broadcast from measured sizes)."""
-    return F.broadcast(df) if bounded_rows(df, max_rows) else df
-
-
-def semi_join(events: DataFrame, members: DataFrame, key: str = "customer_id") -> DataFrame:
-    """Rows of ``events`` whose key occurs in ``members``; repeated member ids
-    do not multiply rows."""
-    return events.join(members.select(key), key, "left_semi")
-
-
-def anti_join(events: DataFrame, members: DataFrame, key: str = "customer_id") -> DataFrame:
-    return events.join(members.select(key), key, "left_anti")
-
 
 def lookup_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
-                columns: dict[str, str], max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                columns: dict[str, str]) -> DataFrame:
     """Left join that decodes ``fact_key`` through a lookup table, adding
     ``columns`` ({dim column: output name}). The lookup key must be unique, so
     a fact row is never dropped or repeated."""
     d = dim.select(F.col(dim_key).alias("__lk"), *[F.col(c).alias(o) for c, o in columns.items()])
-    d = broadcast_if_bounded(d, max_rows)
     return fact.join(d, F.col(fact_key) == F.col("__lk"), "left").drop("__lk")
 
 
@@ -51,21 +24,6 @@ def align_to_allocation(features: DataFrame, allocation: DataFrame | None,
     return allocation.select(key).join(features, key, "left")
 
 
-def presence_flag(allocation: DataFrame, latest: DataFrame, value_col: str, flag_col: str,
-                  key: str = "customer_id", yes: str = "Yes", no: str = "No") -> DataFrame:
-    """Left join, then ``yes`` where a value matched and ``no`` otherwise."""
-    out = allocation.select(key).join(latest, key, "left")
-    return out.withColumn(flag_col, F.when(F.col(value_col).isNotNull(), yes).otherwise(no))
-
-
-def outer_merge(tables: list[DataFrame], key: str = "customer_id") -> DataFrame:
-    """Full outer join of partial per-key results."""
-    out = tables[0]
-    for t in tables[1:]:
-        out = out.join(t, key, "full")
-    return out
-
-
 def drop_colliding_columns(left: DataFrame, right: DataFrame, key: str = "customer_id") -> DataFrame:
     """Drop right-side non-key columns that the left side already has."""
     shared = [c for c in right.columns if c != key and c in left.columns]

@@ -29,9 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, IntegerType, StructField, StructType
 
-from pyspark import StorageLevel
-
-from duescope.session import checkpoint_root, has_checkpoint_dir
+from duescope.session import checkpoint_root
 
 _PID = "__pid"
 _PREFIX = {"previous": "prev_", "carry": "carry_", "cumsum": "sum_"}
@@ -39,18 +37,13 @@ _PREFIX = {"previous": "prev_", "carry": "carry_", "cumsum": "sum_"}
 
 def _sorted_slices(df: DataFrame, keys: list[str], order: list[str], num_partitions: int | None) -> DataFrame:
     """The table range-partitioned and sorted by (keys, order), pinned so both
-    passes see the same slices: checkpointed to the shared checkpoint folder
-    when the session names one, else persisted (the range sort is
-    deterministic for a unique order, so a recomputed slice is identical)."""
+    passes see the same slices: checkpointed to the shared checkpoint folder."""
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) for c in keys + order]
     s = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
-    if has_checkpoint_dir(spark):
-        checkpoint_root(spark)
-        s = s.checkpoint(eager=True)
-    else:
-        s = s.persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_root(spark)
+    s = s.checkpoint(eager=True)
     return s.withColumn(_PID, F.spark_partition_id())
 
 
@@ -139,6 +132,9 @@ def _py(v):
 def _scan(df: DataFrame, keys: list[str], order: list[str], cols: list[str], mode: str,
           num_partitions: int | None = None) -> DataFrame:
     s = _sorted_slices(df, keys, order, num_partitions)
+    # pandas turns a whole number beside nulls into a float, which rounds large ids; they pass as text
+    whole = [c for c, t in df.dtypes if t == "bigint" and not (mode == "cumsum" and c in cols)]
+    s = s.withColumns({c: F.col(c).cast("string") for c in whole})
 
     # pass 1: each slice's outgoing state, assuming it starts a fresh group
     def summarize(batches):
@@ -195,7 +191,9 @@ def _scan(df: DataFrame, keys: list[str], order: list[str], cols: list[str], mod
         extra.append(StructField(f"{prefix}{c}", t, True))
     if mode == "previous":
         extra.append(StructField("__has_prev", BooleanType(), False))
-    return s.mapInPandas(apply, StructType(fields + extra))
+    out = s.mapInPandas(apply, StructType(fields + extra))
+    as_text = {*whole, *(f"{prefix}{c}" for c in whole if c in cols)}
+    return out.withColumns({c: F.col(c).cast("bigint") for c in as_text})
 
 
 def previous_in_group(df: DataFrame, keys: list[str], order: list[str], cols: list[str],

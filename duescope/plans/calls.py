@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from duescope.functions.dates import iso_weekday, month_start
+from duescope.functions.dates import iso_weekday
 from duescope.functions.text import blank_to_null, strip_ws, stripped_or_null
 from duescope.operators.conform import IVR_COLUMNS
 from duescope.operators.filters import in_calendar_month
@@ -176,13 +176,15 @@ def heavy_hitter_numbers(calls: DataFrame, phi: float = 0.001) -> DataFrame:
 
 def call_audit_sample(calls: DataFrame, k: int = 20, seed: int = 7) -> DataFrame:
     """A reproducible uniform sample of up to ``k`` answered calls per campaign
-    and day. Each row gets a seeded hash of its content as a random key (equal
-    rows are interchangeable), and the ``k`` smallest keys per group are kept;
-    Spark applies the ``row_number() <= k`` limit per group before the shuffle."""
+    and day. Each row gets a seeded hash of its content and of its number among
+    equal rows as a random key, so that copies are drawn apart from each other,
+    and the ``k`` smallest keys per group are kept; Spark applies the
+    ``row_number() <= k`` limit per group before the shuffle."""
     c = calls.where(F.col("answered") & F.col("start_ts").isNotNull())
-    key = F.xxhash64(F.lit(seed), *[F.col(x) for x in c.columns])
-    c = c.withColumn("__k", key).withColumn("__r", F.rand(seed))
-    w = Window.partitionBy("campaign", "call_day").orderBy("__k", "__r")
+    c = c.withColumn("__content", F.xxhash64(F.lit(seed), *[F.col(x) for x in c.columns]))
+    copy = F.row_number().over(Window.partitionBy("__content").orderBy("start_ts"))
+    c = c.withColumn("__k", F.xxhash64("__content", copy))
+    w = Window.partitionBy("campaign", "call_day").orderBy("__k")
     picked = c.withColumn("__n", F.row_number().over(w)).where(F.col("__n") <= k)
     return picked.select("campaign", "call_day", "customer_id", "mobile", "start_ts", "bill_seconds",
                          F.col("voice_file"))

@@ -8,18 +8,12 @@ from pyspark.sql import functions as F
 
 from duescope.functions.dates import as_date, day_start, lit_ts
 from duescope.operators.aggregates import latest_value
-from duescope.operators.joins import bounded_rows
 from duescope.operators.sequence import previous_in_group
 from duescope.plans import duckdb_sql as Q
 from duescope.plans.normalize import allocation_keys, label_comments
 from duescope.plans.reports import DEFAULT_AS_OF
 from duescope.sources.tables import TableFolder
 
-# The transition table is at most (labels + 1)^2 rows; the label tables are
-# fixed-size, so this bound is checked before the table is solved in memory.
-MAX_TRANSITION_ROWS = 250_000
-
-
 def disposition_transitions(labeled: DataFrame) -> DataFrame:
     """Counts of consecutive outcome pairs per customer (ordered by note time,
     then id). The previous note is found with a sorted scan that splits even
@@ -87,10 +81,8 @@ def disposition_absorption(spark: SparkSession, transitions: DataFrame, target:
     """For each outcome label, the probability of eventually reaching 'Paid'.
 
     The transition table is aggregated on the cluster; its size is bounded by
-    the square of the label vocabulary, which is checked before it is solved
-    in memory on the driver."""
-    if not bounded_rows(transitions, MAX_TRANSITION_ROWS):
-        raise ValueError("transition table exceeds the label-vocabulary bound")
+    the square of the fixed label vocabulary, so it is solved in memory on the
+    driver."""
     rows = transitions.select("from_label", "to_label", "transitions").collect()
     counts = {(r["from_label"], r["to_label"]): int(r["transitions"]) for r in rows}
     states = sorted({s for pair in counts for s in pair}, key=lambda s: (s is None, s or ""))

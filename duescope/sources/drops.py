@@ -21,6 +21,7 @@ import csv
 import io
 import json
 import os
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -52,7 +53,7 @@ class Drop:
 def _open_bytes(path: str, limit: int | None = None) -> bytes:
     if "://" in path and not path.startswith("file:"):
         from pyarrow import fs
-        filesystem, p = fs.FileSystem.from_uri(path)
+        filesystem, p = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
         with filesystem.open_input_stream(p) as f:
             return f.read(limit) if limit else f.read()
     local = path[5:] if path.startswith("file:") else path
@@ -78,36 +79,37 @@ def list_drop(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
     return sorted(out, key=lambda x: x[1])
 
 
-def _csv_header(data: bytes) -> list[str]:
-    text = data.decode("utf-8-sig", errors="strict")
-    row = next(csv.reader(io.StringIO(text)), None)
+def _csv_header(data: bytes, whole: bool) -> list[str] | None:
+    """The first record of a CSV file, or None if ``data``, a file's beginning
+    unless ``whole``, may end within it. Only the header must be valid UTF-8."""
+    records = csv.reader(io.StringIO(data.decode("utf-8-sig", errors="surrogateescape"), newline=""))
+    row = next(records, None)
     if row is None:
         raise ValueError("empty file")
+    if not whole and next(records, None) is None:
+        return None
+    "".join(row).encode("utf-8")  # fails on bytes that were no text
     return row
 
 
 def _read_header(path: str, name: str) -> tuple[list[str] | None, str | None]:
     ext = os.path.splitext(name)[1].lower()
-    if ext not in SUPPORTED:
+    if ext not in SUPPORTED or name.startswith("_"):  # Spark's scans pass over such names
         return None, "unsupported"
     try:
         if ext == ".csv":
             size = 1 << 16
             while True:
                 data = _open_bytes(path, size)
-                try:
-                    head = _csv_header(data)
-                    if len(data) < size or b"\n" in data:
-                        return head, None
-                except csv.Error:
-                    if len(data) < size:
-                        raise
+                head = _csv_header(data, whole=len(data) < size)
+                if head is not None:
+                    return head, None
                 size *= 4
         rows = read_rows(_open_bytes(path))
         if not rows:
             return None, "unreadable"
         return [c if c is not None else "" for c in rows[0]], None
-    except (WorkbookError, UnicodeDecodeError, csv.Error, ValueError, OSError):
+    except (WorkbookError, csv.Error, ValueError):  # bad content; a failed read fails the job
         return None, "unreadable"
 
 

@@ -13,6 +13,8 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+import zlib
+from datetime import datetime, time, timedelta
 from xml.etree import ElementTree as ET
 from xml.sax.saxutils import escape
 
@@ -66,14 +68,34 @@ def _shared_strings(z: zipfile.ZipFile) -> list[str]:
     return out
 
 
+def _date_styles(z: zipfile.ZipFile) -> set[int]:
+    """The cell styles whose number format shows a date."""
+    if "xl/styles.xml" not in z.namelist():
+        return set()
+    root = ET.fromstring(z.read("xl/styles.xml"))
+    shown = {int(f.get("numFmtId")): f.get("formatCode") or "" for f in root.iterfind("m:numFmts/m:numFmt", _NS)}
+    plain = {i: re.sub(r'"[^"]*"|\\.|\[[^\]]*\]', "", code).lower() for i, code in shown.items()}
+    dates = {*range(14, 18), 22} | {i for i, code in plain.items() if "y" in code or "d" in code}
+    return {i for i, x in enumerate(root.iterfind("m:cellXfs/m:xf", _NS)) if int(x.get("numFmtId") or 0) in dates}
+
+
+def _date_text(serial: str, first: datetime) -> str:
+    """A day number as ``yyyy-MM-dd``, with the time of day if there is one."""
+    when = first + timedelta(seconds=round(float(serial) * 86400))
+    return when.strftime("%Y-%m-%d" if when.time() == time() else "%Y-%m-%d %H:%M:%S")
+
+
 def read_rows(data: bytes) -> list[list[str | None]]:
     """All rows of the first sheet as cell text (None for empty cells)."""
     try:
         z = zipfile.ZipFile(io.BytesIO(data))
         sheet = ET.fromstring(z.read(_first_sheet_path(z)))
         shared = _shared_strings(z)
-    except (zipfile.BadZipFile, KeyError, ET.ParseError) as e:
+        dates = _date_styles(z)
+        since_1904 = b'date1904="1"' in z.read("xl/workbook.xml")
+    except (zipfile.BadZipFile, zlib.error, EOFError, KeyError, ET.ParseError) as e:
         raise WorkbookError(str(e)) from e
+    first = datetime(1904, 1, 1) if since_1904 else datetime(1899, 12, 30)
     data_el = sheet.find("m:sheetData", _NS)
     rows: list[list[str | None]] = []
     if data_el is None:
@@ -102,6 +124,8 @@ def read_rows(data: bytes) -> list[list[str | None]]:
                     val = shared[int(raw)]
                 elif t == "b":
                     val = "TRUE" if raw == "1" else "FALSE"
+                elif t in (None, "n") and int(c.get("s") or 0) in dates:
+                    val = _date_text(raw, first)
                 else:
                     val = raw
             cells.append(val)

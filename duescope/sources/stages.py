@@ -10,20 +10,8 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-# Stage names of the daily job, in master join order after the allocation.
-STAGES = {
-    "allocation": "allocation_customer_ids",
-    "app_login": "app_login",
-    "tickets": "tickets_data",
-    "payments": "payments_data",
-    "comments": "comments_report",
-    "ivr": "ivr_data",
-    "master": "master_compiled",
-}
-
-
 def stage_path(stage_dir: str, name: str) -> str:
-    return f"{stage_dir.rstrip('/')}/{STAGES.get(name, name)}"
+    return f"{stage_dir.rstrip('/')}/{name}"
 
 
 def write_stage(df: DataFrame, stage_dir: str, name: str) -> str:

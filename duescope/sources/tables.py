@@ -45,26 +45,9 @@ def schema_of(name: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[name])
 
 
-# Raw text tables whose rows need regex and date parsing before anything else.
-PARSE_HEAVY = ("payment_rows", "ivr_calls", "allocation_rows")
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``. A parse-heavy table whose scan yields
-    fewer splits than the cluster has cores (a file of one large row group) is
-    spread round-robin first; on a cluster reading many files the scan is
-    already wide and is left as it is."""
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    if name in PARSE_HEAVY:
-        df = spread_narrow_scan(df)
-    return df
-
-
-def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    """``<folder>/<name>.parquet``."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
