@@ -54,9 +54,11 @@ def timeline_bucket(customer_id: F.Column, buckets: int) -> F.Column:
 def write_timeline(timeline: DataFrame, path: str, buckets: int = 256) -> None:
     """Store the timeline partitioned by a hash bucket of the customer and
     sorted by customer and time inside each file, so one customer's history
-    is read from one partition folder with row-group skipping."""
+    is read from one partition folder with row-group skipping. Tasks write
+    ranges of that order, which may cut a busy customer's history in several."""
     (timeline.withColumn("bucket", timeline_bucket(F.col("customer_id"), buckets))
-     .repartition("bucket").sortWithinPartitions("customer_id", "event_ts")
+     .repartitionByRange("bucket", "customer_id", "event_ts")
+     .sortWithinPartitions("bucket", "customer_id", "event_ts")
      .write.mode("overwrite").partitionBy("bucket").parquet(path))
 
 

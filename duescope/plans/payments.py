@@ -198,17 +198,18 @@ def ptp_outcomes(comments: DataFrame, payments: DataFrame, grace_days: int = 3)
     """Whether each promise was kept: a qualifying payment dated from the day
     the promise was made to the promised day plus ``grace_days``.
 
-    Payments are summed per customer and day first, then matched to the
-    promise windows with a range condition on the customer's payment days."""
+    Payments are summed per customer and day and gathered into one list of days
+    per customer, at most one entry a calendar day. Each promise meets that one
+    row and looks up its own window, so promises times payments never arise."""
     pr = promises(comments).withColumn("end_day", F.date_add("promise_day", grace_days))
-    pd_ = qualifying_payments(payments)
-    m = pr.join(pd_, (pr.customer_id == pd_.customer_id) & (pd_.day >= pr.made_day) & (pd_.day <= pr.end_day),
-                "left")
-    out = m.groupBy(pr.id, pr.customer_id, pr.promise_day).agg(
-        F.sum(pd_.amt).cast("decimal(28,2)").alias("paid_amount"),
-        F.min(pd_.day).alias("first_payment_date"))
-    return out.select("id", "customer_id", "promise_day", F.col("paid_amount").isNotNull().alias("kept"),
-                      "paid_amount", "first_payment_date")
+    paid = qualifying_payments(payments).groupBy("customer_id").agg(F.collect_list(F.struct("day", "amt")).alias("days"))
+    in_window = F.filter("days", lambda d: (d["day"] >= F.col("made_day")) & (d["day"] <= F.col("end_day")))
+    found = pr.join(paid, "customer_id", "left").select("id", "customer_id", "promise_day", in_window.alias("found"))
+    total = F.aggregate("found", F.lit(0).cast("decimal(28,2)"),
+                        lambda total, d: (total + d["amt"]).cast("decimal(28,2)"))
+    kept = F.coalesce(F.size("found"), F.lit(0)) > 0
+    return found.select("id", "customer_id", "promise_day", kept.alias("kept"), F.when(kept, total).alias("paid_amount"),
+                        F.array_min("found.day").alias("first_payment_date"))
 
 
 def ptp_kept_rate(outcomes: DataFrame) -> DataFrame:
