@@ -362,16 +362,18 @@ def run_late_arrivals_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_master_change_log(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
-                          previous_stage: str | None = None, current_stage: str | None = None) -> DataFrame:
-    """Compare yesterday's and today's masters, read from their stored stages
-    when given, else computed from the tables."""
-    from duescope.plans.daily import run_master_report
+                          stage_dir: str | None = None) -> DataFrame:
+    """Compare yesterday's and today's masters as the daily job stored them
+    under ``stage_dir``; a master that is not there is computed."""
+    from duescope.plans.daily import day_dir, run_master_report
     from duescope.sources.stages import optional_stage
+
+    def master(day: _dt.date) -> DataFrame:
+        found = optional_stage(spark, day_dir(stage_dir, day), "master") if stage_dir else None
+        return found if found is not None else run_master_report(spark, folder, day)
+
     as_of = as_date(as_of)
-    prev = optional_stage(spark, previous_stage, "master") if previous_stage else None
-    cur = optional_stage(spark, current_stage, "master") if current_stage else None
-    prev = prev if prev is not None else run_master_report(spark, folder, as_of - _dt.timedelta(days=1))
-    cur = cur if cur is not None else run_master_report(spark, folder, as_of)
+    prev, cur = master(as_of - _dt.timedelta(days=1)), master(as_of)
     return master_change_log(prev, cur)
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duescope.functions.dates import as_date
 from duescope.plans import duckdb_sql as Q
 from duescope.plans import reports as R
 from duescope.plans.normalize import allocation_keys, label_comments, normalize_calls, normalize_payments
@@ -114,15 +115,22 @@ def compile_master_from_stages(spark: SparkSession, stage_dir: str) -> DataFrame
     return out
 
 
+def day_dir(stage_dir: str, as_of) -> str:
+    """The folder of one day's stages. Each day has its own, so a run replaces
+    no earlier day's results."""
+    return f"{stage_dir.rstrip('/')}/{as_date(as_of).isoformat()}"
+
+
 def run_daily_job(spark: SparkSession, folder: str, stage_dir: str, as_of=AS_OF) -> DataFrame:
     """Every stage of the day, then the master from the stored stages."""
-    run_allocation_extract(spark, folder, stage_dir)
-    run_app_login_report(spark, folder, as_of, stage_dir)
-    run_tickets_report(spark, folder, as_of, stage_dir=stage_dir)
-    run_payments_report(spark, folder, as_of, stage_dir)
-    run_comments_report(spark, folder, as_of, stage_dir)
-    run_ivr_report(spark, folder, as_of, stage_dir)
-    return compile_master_from_stages(spark, stage_dir)
+    today = day_dir(stage_dir, as_of)
+    run_allocation_extract(spark, folder, today)
+    run_app_login_report(spark, folder, as_of, today)
+    run_tickets_report(spark, folder, as_of, stage_dir=today)
+    run_payments_report(spark, folder, as_of, today)
+    run_comments_report(spark, folder, as_of, today)
+    run_ivr_report(spark, folder, as_of, today)
+    return compile_master_from_stages(spark, today)
 
 
 def run_comments_labeled(spark: SparkSession, folder: str) -> DataFrame:
