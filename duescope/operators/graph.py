@@ -6,13 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duescope.session import scratch_path
-
-
-def _stored(df: DataFrame) -> DataFrame:
-    path = scratch_path(df.sparkSession, "components")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from duescope.sources.stages import stored_once
 
 
 def _to_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
@@ -44,12 +38,13 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     """
     a, b = F.col(src), F.col(dst)
     nodes = edges.where(a.isNotNull() & b.isNotNull())
-    current = _stored(nodes.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct())
+    current = stored_once(
+        nodes.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct(), "components")
     loops = current.where("u = v").select("u", "v")
     links = current.where("u > v")
     before = None
     while True:
-        links = _stored(_to_smallest(_to_smallest(links, True), False))
+        links = stored_once(_to_smallest(_to_smallest(links, True), False), "components")
         state = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if tuple(state) == before:
             break

@@ -17,7 +17,9 @@ from duescope.operators.conform import IVR_COLUMNS
 from duescope.operators.filters import in_calendar_month
 from duescope.plans import duckdb_sql as Q
 from duescope.plans.normalize import normalize_calls
+from duescope.plans.payments import store_verdicts
 from duescope.plans.reports import DEFAULT_AS_OF
+from duescope.session import scratch_path
 from duescope.functions.dates import parse_timestamp
 from duescope.functions.keys import normalize_key
 from duescope.sources.tables import TableFolder
@@ -47,10 +49,6 @@ def with_call_verdict(rows: DataFrame) -> DataFrame:
     return rows.select(*RAW_CALL_COLUMNS, call_rejection_reason().alias("reason"))
 
 
-def ivr_quarantine(rows: DataFrame) -> DataFrame:
-    return with_call_verdict(rows).where(F.col("reason").isNotNull())
-
-
 def ivr_calls_dedup(rows: DataFrame) -> DataFrame:
     """One row per call (equal in all 22 dialer columns, null equal to null),
     with the smallest file name among its copies and the copy count."""
@@ -254,11 +252,10 @@ def _calls(spark, folder) -> DataFrame:
 
 
 def run_ivr_quarantine(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    rows = TableFolder(spark, folder).ivr_calls
-    if out_dir:
-        from duescope.plans.payments import write_verdicts
-        write_verdicts(with_call_verdict(rows), out_dir)
-    return ivr_quarantine(rows)
+    """Check every dialer row and store the outcome in ``out_dir`` (default: a
+    new folder); returns the quarantined rows."""
+    checked = with_call_verdict(TableFolder(spark, folder).ivr_calls)
+    return store_verdicts(checked, out_dir or scratch_path(spark, "calls-checked"))
 
 
 def run_ivr_calls_dedup(spark: SparkSession, folder: str) -> DataFrame:

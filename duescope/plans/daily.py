@@ -2,19 +2,25 @@
 
 Each ``run_*`` function takes a session and the folder of source tables,
 reads only what it needs and returns the report as a DataFrame. With a
-``stage_dir`` the report also replaces its stored stage, which the master
+``stage_dir`` the report is also stored as a stage, which the master
 step (or tomorrow's change log) reads back.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from duescope.functions.dates import as_date
+from duescope.functions.dates import as_date, parse_timestamp
+from duescope.operators.conform import pick_date_column
+from duescope.operators.joins import align_to_allocation
 from duescope.plans import duckdb_sql as Q
 from duescope.plans import reports as R
 from duescope.plans.normalize import allocation_keys, label_comments, normalize_calls, normalize_payments
-from duescope.sources.drops import Drop, read_allocation_workbooks, read_payment_drop
+from duescope.sources.drops import Drop, read_allocation_workbooks, read_ivr_drop, read_payment_drop
+from duescope.sources.increments import add_rows, applied_names, not_applied, stored_rows
 from duescope.sources.stages import optional_stage, store_and_reload, write_stage
 from duescope.sources.tables import TableFolder
 
@@ -36,9 +42,9 @@ def _allocation(spark: SparkSession, folder: str, stage_dir: str | None) -> Data
 
 
 def run_app_login_report(spark: SparkSession, folder: str, as_of=AS_OF,
-                         stage_dir: str | None = None) -> DataFrame:
+                         stage_dir: str | None = None, cutoff=None) -> DataFrame:
     t = TableFolder(spark, folder)
-    out = R.app_login_report(t.device_logins, t.collection_view, _allocation(spark, folder, stage_dir), as_of)
+    out = R.app_login_report(t.device_logins, t.collection_view, _allocation(spark, folder, stage_dir), as_of, cutoff)
     return store_and_reload(out, stage_dir, "app_login")
 
 
@@ -49,24 +55,15 @@ def run_tickets_report(spark: SparkSession, folder: str, as_of=AS_OF, since=R.DE
     return store_and_reload(out, stage_dir, "tickets")
 
 
-def run_payments_report(spark: SparkSession, folder: str, as_of=AS_OF,
-                        stage_dir: str | None = None, payment_rows: DataFrame | None = None) -> DataFrame:
-    """MTD payments per allocated customer. ``payment_rows`` may come from a
-    file drop (see ``duescope.sources.drops``); by default the table is read."""
-    t = TableFolder(spark, folder)
-    rows = payment_rows if payment_rows is not None else t.payment_rows
-    out = R.payments_report(rows, _allocation(spark, folder, stage_dir), as_of)
+def run_payments_report(spark: SparkSession, folder: str, as_of=AS_OF, stage_dir: str | None = None,
+                        typed_payments: DataFrame | None = None) -> DataFrame:
+    """MTD payments per allocated customer, from the table of export rows or
+    from ``typed_payments`` (see ``add_new_payments``)."""
+    payments = typed_payments if typed_payments is not None else run_payments_normalize(spark, folder)
+    out = R.payments_report(payments, _allocation(spark, folder, stage_dir), as_of, typed=True)
     return store_and_reload(out, stage_dir, "payments")
 
 
-def run_payments_report_from_drop(spark: SparkSession, folder: str, drop_folder: str, as_of=AS_OF,
-                                  stage_dir: str | None = None) -> DataFrame:
-    """MTD payments per allocated customer, reading every payment export file
-    of ``drop_folder`` (CSV or Excel, headers reconciled per file)."""
-    rows = read_payment_drop(spark, drop_folder).rows
-    return run_payments_report(spark, folder, as_of, stage_dir, payment_rows=rows)
-
-
 def allocation_keys_from_workbooks(spark: SparkSession, workbook_folder: str,
                                    stage_dir: str | None = None) -> Drop:
     """Distinct normalized keys of every allocation workbook in a folder; each
@@ -84,11 +81,15 @@ def run_comments_report(spark: SparkSession, folder: str, as_of=AS_OF,
     return store_and_reload(out, stage_dir, "comments")
 
 
-def run_ivr_report(spark: SparkSession, folder: str, as_of=AS_OF,
-                   stage_dir: str | None = None, ivr_calls: DataFrame | None = None) -> DataFrame:
-    t = TableFolder(spark, folder)
-    calls = ivr_calls if ivr_calls is not None else t.ivr_calls
-    out = R.ivr_report(calls, _allocation(spark, folder, stage_dir), as_of)
+def run_ivr_report(spark: SparkSession, folder: str, as_of=AS_OF, stage_dir: str | None = None,
+                   typed_calls: DataFrame | None = None, date_column: str | None = None) -> DataFrame:
+    """Daily dialer attempts per allocated customer, from the table of export
+    rows or from ``typed_calls`` (see ``add_new_calls``), whose days are fixed."""
+    alloc = _allocation(spark, folder, stage_dir)
+    if typed_calls is None:
+        out = R.ivr_report(TableFolder(spark, folder).ivr_calls, alloc, as_of, date_column)
+    else:
+        out = align_to_allocation(R.ivr_features(R.stored_calls_of_month(typed_calls, as_of)), alloc)
     return store_and_reload(out, stage_dir, "ivr")
 
 
@@ -121,15 +122,57 @@ def day_dir(stage_dir: str, as_of) -> str:
     return f"{stage_dir.rstrip('/')}/{as_date(as_of).isoformat()}"
 
 
-def run_daily_job(spark: SparkSession, folder: str, stage_dir: str, as_of=AS_OF) -> DataFrame:
-    """Every stage of the day, then the master from the stored stages."""
-    today = day_dir(stage_dir, as_of)
-    run_allocation_extract(spark, folder, today)
-    run_app_login_report(spark, folder, as_of, today)
+def add_new_payments(rows: DataFrame, store: str) -> DataFrame:
+    """Add the payment files that ``store`` lacks; returns all its typed payments."""
+    typed = normalize_payments(rows)
+    new = not_applied(typed, store)
+    add_rows(new, new, store)
+    return stored_rows(rows.sparkSession, store, typed.schema)
+
+
+def add_new_calls(rows: DataFrame, store: str, date_column: str | None = None) -> DataFrame:
+    """Add the dialer files that ``store`` lacks; returns all its typed calls.
+
+    Calls are stored by ``report_day``, the day of the column that the dialer
+    report goes by, so a month's report reads that month alone. A call in a late
+    file joins its own day."""
+    day = F.to_date(parse_timestamp(date_column or pick_date_column(rows.columns)))
+    typed = normalize_calls(rows.withColumn("__day", day), keep={"report_day": "__day"})
+    new = not_applied(typed, store)
+    add_rows(new, new, store, partition_by=("report_day",))
+    return stored_rows(rows.sparkSession, store, typed.schema)
+
+
+@dataclass
+class Exports:
+    """Folders of the month's export files. A source without a folder is read
+    from its table."""
+    payments: str | None = None
+    calls: str | None = None
+    workbooks: str | None = None
+
+
+def run_daily_job(spark: SparkSession, folder: str, stage_dir: str, as_of=AS_OF,
+                  exports: Exports = Exports(), login_cutoff=None, call_date_column: str | None = None) -> DataFrame:
+    """Every stage of the day, then the master from the stored stages.
+
+    Payment and dialer files are parsed once: each run adds the new ones to the
+    typed tables ``payments`` and ``calls`` under ``stage_dir``."""
+    today, t = day_dir(stage_dir, as_of), TableFolder(spark, folder)
+    if exports.workbooks:
+        allocation_keys_from_workbooks(spark, exports.workbooks, today)
+    else:
+        run_allocation_extract(spark, folder, today)
+    pay_store, call_store = f"{stage_dir.rstrip('/')}/payments", f"{stage_dir.rstrip('/')}/calls"
+    pay_rows = (read_payment_drop(spark, exports.payments, applied_names(spark, pay_store)).rows
+                if exports.payments else t.payment_rows)
+    call_rows = (read_ivr_drop(spark, exports.calls, applied_names(spark, call_store)).rows
+                 if exports.calls else t.ivr_calls)
+    run_app_login_report(spark, folder, as_of, today, login_cutoff)
     run_tickets_report(spark, folder, as_of, stage_dir=today)
-    run_payments_report(spark, folder, as_of, today)
+    run_payments_report(spark, folder, as_of, today, add_new_payments(pay_rows, pay_store))
     run_comments_report(spark, folder, as_of, today)
-    run_ivr_report(spark, folder, as_of, today)
+    run_ivr_report(spark, folder, as_of, today, add_new_calls(call_rows, call_store, call_date_column))
     return compile_master_from_stages(spark, today)
 
 

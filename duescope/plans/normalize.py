@@ -53,11 +53,13 @@ def normalize_payments(payment_rows: DataFrame) -> DataFrame:
                      *PAYMENT_TEXT_COLUMNS)
 
 
-def normalize_calls(ivr_calls: DataFrame, with_voice_file: bool = False) -> DataFrame:
+def normalize_calls(ivr_calls: DataFrame, with_voice_file: bool = False, keep: dict[str, str] | None = None) -> DataFrame:
     """One typed call per raw dialer row, repeats kept. ``with_voice_file``
-    adds the recording file name (blank as null) as ``voice_file``."""
+    adds the recording file name (blank as null) as ``voice_file``; ``keep``
+    names further columns to pass on as they are."""
     start = parse_timestamp("startDate")
     extra = [blank_to_null("voiceFileName").alias("voice_file")] if with_voice_file else []
+    extra += [F.col(source).alias(name) for name, source in (keep or {}).items()]
     return ivr_calls.select(
         normalize_key("CustomerID").alias("customer_id"),
         normalize_mobile("mobileNumber").alias("mobile"),

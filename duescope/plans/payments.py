@@ -11,6 +11,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from duescope.functions.dates import as_date, lit_date, month_gap, month_start, recency_bucket, week_monday
 from duescope.functions.keys import int_key, normalize_key
@@ -21,6 +22,8 @@ from duescope.plans import duckdb_sql as Q
 from duescope.plans.normalize import normalize_payments
 from duescope.plans.reports import DEFAULT_AS_OF
 from duescope.functions.dates import parse_date
+from duescope.session import scratch_path
+from duescope.sources.increments import add_rows, not_applied, stored_rows
 from duescope.sources.tables import TableFolder
 
 RAW_PAYMENT_COLUMNS = ("customer_id", "amt_payment", "create_date", "transaction_id", "mode", "month_name",
@@ -55,19 +58,17 @@ def with_payment_verdict(rows: DataFrame) -> DataFrame:
     return rows.select(*RAW_PAYMENT_COLUMNS, payment_rejection_reason(rows).alias("reason"))
 
 
-def payments_quarantine(rows: DataFrame) -> DataFrame:
-    """Quarantined raw payment rows with the first rule each breaks."""
-    return with_payment_verdict(rows).where(F.col("reason").isNotNull())
-
-
-def write_verdicts(checked: DataFrame, out_dir: str) -> DataFrame:
+def store_verdicts(checked: DataFrame, out_dir: str) -> DataFrame:
     """Write accepted and quarantined rows as two tables in one pass
-    (``outcome=accepted`` and ``outcome=quarantined``) and return the counts
-    per reason (null reason = accepted)."""
-    out = checked.withColumn("outcome", F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined"))
-    out.write.mode("overwrite").partitionBy("outcome").parquet(out_dir)
-    stored = checked.sparkSession.read.parquet(out_dir)
-    return stored.groupBy("outcome", "reason").agg(F.count(F.lit(1)).alias("rows"))
+    (``rows/outcome=accepted`` and ``rows/outcome=quarantined``) and the number
+    of rows for each reason as a third (``counts``; null reason: accepted).
+    ``out_dir`` must be new. Returns the quarantined rows."""
+    outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
+    checked.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(f"{out_dir}/rows")
+    schema = StructType([*checked.schema.fields, StructField("outcome", StringType())])
+    stored = checked.sparkSession.read.schema(schema).parquet(f"{out_dir}/rows")
+    stored.groupBy("outcome", "reason").agg(F.count(F.lit(1)).alias("rows")).write.parquet(f"{out_dir}/counts")
+    return stored.where(F.col("outcome") == "quarantined").drop("outcome")
 
 
 # --------------------------------------------------------------------------- breakdowns
@@ -139,6 +140,8 @@ def approx_payment_quantiles(payments: DataFrame, accuracy: int = 10_000) -> Dat
 # --------------------------------------------------------------------------- ledger
 LEDGER_COLUMNS = ("transaction_id", "customer_id", "amount", "create_date", "received_date", "mode",
                   "presentation_status", "bounce_reason", "payment_channel", "file_name")
+LEDGER_SCHEMA = ("transaction_id string, customer_id string, amount decimal(18,2), create_date date, received_date date, "
+                 "mode string, presentation_status string, bounce_reason string, payment_channel string, file_name string")
 
 
 def _ledger_rows(payments: DataFrame) -> DataFrame:
@@ -161,19 +164,21 @@ def ledger_winners(typed: DataFrame) -> DataFrame:
             .select("transaction_id", *[F.col(f"w.{c}").alias(c) for c in LEDGER_COLUMNS if c != "transaction_id"]))
 
 
-def payments_ledger(payments: DataFrame) -> DataFrame:
-    """The ledger after applying every file in ascending file_name order."""
-    return ledger_winners(payments)
+def add_to_ledger(payments: DataFrame, store: str) -> None:
+    """Apply the typed rows of every file that the stored ledger does not hold.
+    Only their winning rows are written; a stopped run is taken up again by the
+    next one, and applying a file twice changes nothing."""
+    new = not_applied(payments, store)
+    add_rows(ledger_winners(new), new, store)
 
 
-def merge_into_ledger(ledger: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Upsert one batch of typed rows (one or more files, all later than the
-    ledger's) into the ledger: a batch row replaces its id's ledger row."""
-    winners = ledger_winners(batch)
-    if ledger is None:
-        return winners
-    kept = ledger.join(winners.select("transaction_id"), "transaction_id", "left_anti")
-    return kept.unionByName(winners)
+def stored_ledger(spark: SparkSession, store: str) -> DataFrame:
+    """One row per transaction id: that of the latest file among all applied.
+    A file is applied as a whole, so no two runs hold the same id and file."""
+    values = [c for c in LEDGER_COLUMNS if c != "transaction_id"]
+    rows = stored_rows(spark, store, StructType.fromDDL(LEDGER_SCHEMA))
+    latest = rows.groupBy("transaction_id").agg(F.max_by(F.struct(*values), F.struct("file_name")).alias("w"))
+    return latest.select("transaction_id", *[F.col(f"w.{c}").alias(c) for c in values])
 
 
 # --------------------------------------------------------------------------- promises to pay
@@ -251,10 +256,10 @@ def _typed(spark, folder):
 
 
 def run_payments_quarantine(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    rows = TableFolder(spark, folder).payment_rows
-    if out_dir:
-        write_verdicts(with_payment_verdict(rows), out_dir)
-    return payments_quarantine(rows)
+    """Check every payment row and store the outcome in ``out_dir`` (default: a
+    new folder); returns the quarantined rows."""
+    checked = with_payment_verdict(TableFolder(spark, folder).payment_rows)
+    return store_verdicts(checked, out_dir or scratch_path(spark, "payments-checked"))
 
 
 def run_collections_by_mode_channel(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -282,8 +287,11 @@ def run_approx_payment_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return approx_payment_quantiles(_typed(spark, folder))
 
 
-def run_payments_ledger_merge(spark: SparkSession, folder: str) -> DataFrame:
-    return payments_ledger(_typed(spark, folder))
+def run_payments_ledger_merge(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Bring the ledger in ``store`` (default: a new one) up to date and return it."""
+    store = store or scratch_path(spark, "payments-ledger")
+    add_to_ledger(_typed(spark, folder), store)
+    return stored_ledger(spark, store)
 
 
 def run_ptp_outcomes(spark: SparkSession, folder: str, grace_days: int = 3) -> DataFrame:

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +24,7 @@ from duescope.functions.dates import (
     lit_date,
     month_gap,
     month_start,
+    next_month_start,
     recency_bucket,
 )
 from duescope.functions.keys import int_key, normalize_key
@@ -39,6 +39,7 @@ from duescope.operators.filters import (
 )
 from duescope.operators.joins import align_to_allocation, merge_features
 from duescope.plans.normalize import label_comments, normalize_payments
+from duescope.sources.stages import stored_once
 
 DEFAULT_AS_OF = _dt.date(2025, 3, 20)
 DEFAULT_TICKETS_SINCE = _dt.date(2024, 1, 1)
@@ -185,51 +186,48 @@ def ivr_long(ivr_calls: DataFrame, as_of=DEFAULT_AS_OF, date_column: str | None
             .select("customer_id", F.to_date("__ts").alias("day"), "answered"))
 
 
-def ivr_days(long: DataFrame) -> tuple[list, list]:
-    """Observed call days and answered-call days of the month (at most 31 each,
-    so collecting them is bounded)."""
-    rows = (long.groupBy("day").agg(F.bool_or("answered").alias("any_answered"))
-            .orderBy("day").collect())
-    ai_days = [r["day"] for r in rows]
-    ci_days = [r["day"] for r in rows if r["any_answered"]]
-    return ai_days, ci_days
+def stored_calls_of_month(calls: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The same rows as ``ivr_long`` from the stored typed calls, of which only
+    the month's day partitions are read."""
+    in_month = (F.col("report_day") >= lit_date(month_start(as_of))) & (F.col("report_day") < lit_date(next_month_start(as_of)))
+    return calls.where(in_month & F.col("customer_id").isNotNull()).select(
+        "customer_id", F.col("report_day").alias("day"), "answered")
 
 
-def ivr_features(ivr_calls: DataFrame, as_of=DEFAULT_AS_OF, date_column: str | None = None) -> DataFrame:
+def ivr_features(long: DataFrame, dispositions: bool = True) -> DataFrame:
     """Daily attempted (``<day>_AI``) and answered (``<day>_CI``) call counts
     per customer, with month totals ``MTD_AI`` and ``MTD_CI``.
 
     AI columns exist for each day with any call, CI columns for each day with
-    any answered call, ascending. A customer with calls but none answered has
-    null daily CI and ``MTD_CI`` 0. Written as one conditional aggregation per
-    customer (partial aggregation before the shuffle) instead of two pivots
-    and a join; the day list comes from one small distinct job.
+    any answered call (without ``dispositions``: for the same days), ascending.
+    A customer with calls but none answered has null daily CI and ``MTD_CI`` 0.
+
+    Calls are counted once per customer and day. The day list (31 at most) and
+    the columns both come from those stored counts.
     """
-    no_disp = "disposition" not in ivr_calls.columns
-    # the narrow month projection is read twice (day list, then counts): keep it
-    long = ivr_long(ivr_calls, as_of, date_column).persist(StorageLevel.MEMORY_AND_DISK)
-    ai_days, ci_days = ivr_days(long)
-    if no_disp:
-        ci_days = list(ai_days)
-    aggs = [F.count_if(F.col("day") == F.lit(d)).alias(f"{d.isoformat()}_AI") for d in ai_days]
-    aggs += [F.count_if((F.col("day") == F.lit(d)) & F.col("answered")).alias(f"{d.isoformat()}_CI")
-             for d in ci_days]
-    aggs += [F.count(F.lit(1)).alias("MTD_AI"), F.count_if("answered").alias("MTD_CI")]
-    wide = long.groupBy("customer_id").agg(*aggs)
-    ci_cols = [f"{d.isoformat()}_CI" for d in ci_days]
-    has_ci = F.lit(True) if no_disp else (F.col("MTD_CI") > 0)
-    cols = [F.col("customer_id")]
-    cols += [F.col(f"`{d.isoformat()}_AI`").cast("bigint").alias(f"{d.isoformat()}_AI") for d in ai_days]
-    cols += [F.when(has_ci, F.col(f"`{c}`")).cast("bigint").alias(c) for c in ci_cols]
-    cols += [F.col("MTD_AI").cast("bigint"), F.col("MTD_CI").cast("bigint")]
-    return wide.select(*cols)
+    counts = stored_once(long.groupBy("customer_id", "day").agg(
+        F.count(F.lit(1)).alias("calls"), F.count_if("answered").alias("answered")), "daily-calls")
+    days = counts.groupBy("day").agg(F.sum("answered").alias("answered")).orderBy("day").collect()
+
+    def on(d: _dt.date, count: str) -> F.Column:
+        return F.sum(F.when(F.col("day") == F.lit(d), F.col(count)).otherwise(0))
+
+    ai = {f"{r['day']}_AI": on(r["day"], "calls") for r in days}
+    ci = {f"{r['day']}_CI": on(r["day"], "answered") for r in days if r["answered"] or not dispositions}
+    wide = counts.groupBy("customer_id").agg(
+        *[c.alias(name) for name, c in {**ai, **ci}.items()],
+        F.sum("calls").alias("MTD_AI"), F.sum("answered").alias("MTD_CI"))
+    if dispositions:
+        wide = wide.withColumns({c: F.when(F.col("MTD_CI") > 0, F.col(f"`{c}`")) for c in ci})
+    return wide
 
 
 def ivr_report(ivr_calls: DataFrame, allocation: DataFrame | None, as_of=DEFAULT_AS_OF,
                date_column: str | None = None) -> DataFrame:
     """Daily AI/CI columns and month totals per allocated customer. The day
     columns are found from all calls, before alignment."""
-    return align_to_allocation(ivr_features(ivr_calls, as_of, date_column), allocation)
+    features = ivr_features(ivr_long(ivr_calls, as_of, date_column), "disposition" in ivr_calls.columns)
+    return align_to_allocation(features, allocation)
 
 
 # --------------------------------------------------------------------------- master
@@ -252,7 +250,7 @@ def master_report(allocation: DataFrame, logins: DataFrame, members: DataFrame,
     tick = ticket_features(tickets, as_of)
     pay = payment_features(normalize_payments(payment_rows), as_of)
     com = comment_features(label_comments(month_comments(comments, as_of), **labels), as_of)
-    ivr = ivr_features(ivr_calls, as_of)
+    ivr = ivr_features(ivr_long(ivr_calls, as_of), "disposition" in ivr_calls.columns)
     out = master_from_features(allocation, [login.select("customer_id", *APP_LOGIN_COLUMNS),
                                             tick, pay, com, ivr])
     return out.withColumn("app_login", F.coalesce("app_login", F.lit("No")))

@@ -6,10 +6,9 @@ Reading a drop is three steps, none of which moves rows through the driver:
    metadata only).
 2. **Discover headers** in a Spark job: each task opens its files and reads
    only the header row, reporting unsupported and unreadable files.
-3. **Scan** once per distinct header layout: CSV files with Spark's CSV
-   reader (all columns as text, renamed by position so awkward or
-   case-clashing headers are safe), workbooks decoded on the executors. The
-   plan grows with the number of layouts, not the number of files.
+3. **Scan** all CSV files at once with Spark's CSV reader and all workbooks in
+   one decoding job. Cells are placed by position, as each file's header says,
+   so the plan is the same for any number of files and layouts.
 
 Files whose layout lacks the key column are rejected with a reason, one row
 per rejected file, next to the rows of the accepted files.
@@ -22,13 +21,13 @@ import io
 import json
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from duescope.operators.conform import (
     IVR_COLUMNS,
@@ -133,75 +132,69 @@ def discover_headers(spark: SparkSession, files: list[tuple[str, str]]) -> list[
     return [(r["path"], r["name"], json.loads(r["headers"]) if r["headers"] else None, r["reason"]) for r in rows]
 
 
-def _scan_csv(spark: SparkSession, paths: list[str], width: int, names: list[str]) -> DataFrame:
-    schema = StructType([StructField(f"_c{i}", StringType()) for i in range(width)])
-    df = (spark.read.schema(schema)
+def _scan_csv(spark: SparkSession, places: dict[str, list[int]], width: int) -> DataFrame:
+    """``file_name`` and ``cells`` of all rows of CSV files, in one scan. A file's
+    ``places`` tell which of its cells belongs in each output column."""
+    cells = [f"_c{i}" for i in range(width)]
+    df = (spark.read.schema(StructType([StructField(c, StringType()) for c in cells]))
           .option("header", True).option("enforceSchema", True).option("multiLine", True)
           .option("escape", '"').option("quote", '"').option("mode", "PERMISSIVE")
-          .csv(paths))
-    df = df.select(*[F.col(f"_c{i}") for i in range(width)], F.col("_metadata.file_name").alias("__file"))
-    return df.toDF(*names, "__file")
+          .csv(list(places)))
+    by_file = spark.createDataFrame([(_name(p), at) for p, at in places.items()], "file_name string, at array<int>")
+    # Spark gives the name as in an address; there a plus sign is itself, not a space
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    rows = df.select(F.array(*cells).alias("row"), name.alias("file_name"))
+    return rows.join(by_file, "file_name").select(
+        "file_name", F.transform("at", lambda i: F.get("row", i)).alias("cells"))
 
 
-def _scan_xlsx(spark: SparkSession, paths: list[str], width: int, names: list[str]) -> DataFrame:
-    listing = spark.createDataFrame([(p,) for p in paths], "path string").repartition(
-        max(1, min(len(paths), spark.sparkContext.defaultParallelism * 4)))
+def _scan_xlsx(spark: SparkSession, places: dict[str, list[int]]) -> DataFrame:
+    """The same for workbooks, decoded by tasks."""
+    listing = spark.createDataFrame(list(places.items()), "path string, at array<int>").repartition(
+        max(1, min(len(places), spark.sparkContext.defaultParallelism * 4)))
 
     def decode(batches):
         for pdf in batches:
-            for path in pdf["path"]:
+            for path, at in zip(pdf["path"], pdf["at"]):
                 rows = read_rows(_open_bytes(path))[1:]
-                file_name = path.rstrip("/").rsplit("/", 1)[-1]
-                cells = [(r + [None] * width)[:width] for r in rows]
-                yield pd.DataFrame({"cells": cells, "__file": [file_name] * len(cells)},
-                                   columns=["cells", "__file"])
+                cells = [[(r[i] or None) if 0 <= i < len(r) else None for i in at] for r in rows]
+                yield pd.DataFrame({"file_name": [_name(path)] * len(cells), "cells": cells}, columns=["file_name", "cells"])
 
-    schema = StructType([StructField("cells", ArrayType(StringType())), StructField("__file", StringType())])
-    df = listing.mapInPandas(decode, schema)
-    blank = F.lit("")
-    return df.select(*[F.when(F.col("cells")[i] == blank, F.lit(None)).otherwise(F.col("cells")[i]).alias(f"_c{i}")
-                       for i in range(width)], "__file").toDF(*names, "__file")
+    return listing.mapInPandas(decode, "file_name string, cells array<string>")
+
+
+def _name(path: str) -> str:
+    return path.rstrip("/").rsplit("/", 1)[-1]
 
 
 def read_drop(spark: SparkSession, folder: str, conform: Callable[[list[str]], list[str]], key: str,
-              columns: tuple[str, ...], require_any_key: bool = False) -> Drop:
+              columns: tuple[str, ...], require_any_key: bool = False, skip: Collection[str] = ()) -> Drop:
     """Read a drop folder into ``columns`` (text) plus ``file_name``.
 
     ``conform`` maps a file's headers to clean names; files whose clean names
     lack ``key`` are rejected. Unknown columns pass through after
-    ``columns``; missing ones are null."""
-    files = list_drop(spark, folder)
-    found = discover_headers(spark, files)
-    rejects, groups = [], {}
-    for path, name, headers, reason in found:
-        if reason:
-            rejects.append((name, reason, headers))
-            continue
-        names = conform(headers)
-        if key not in names:
-            rejects.append((name, "no_key", headers))
-            continue
-        ext = os.path.splitext(name)[1].lower()
-        groups.setdefault((ext, tuple(names)), []).append(path)
-    if require_any_key and not groups:
+    ``columns``; missing ones are null. Files named in ``skip`` are left out."""
+    files = [(path, name) for path, name in list_drop(spark, folder) if name not in skip]
+    rejects, accepted = [], {}
+    for path, name, headers, reason in discover_headers(spark, files):
+        names = conform(headers) if headers is not None else []
+        if reason or key not in names:
+            rejects.append((name, reason or "no_key", headers))
+        else:
+            accepted[path] = _dedupe(list(names))
+    if require_any_key and not accepted and not skip:
         raise ValueError(f"no file in {folder} has a {key} column")
-    parts = []
-    for (ext, names), paths in sorted(groups.items()):
-        names = _dedupe(list(names))
-        scan = _scan_csv if ext == ".csv" else _scan_xlsx
-        parts.append(scan(spark, paths, len(names), names))
-    extra = sorted({n for (_, names) in groups for n in _dedupe(list(names)) if n not in columns})
-    wanted = list(columns) + extra
-    if parts:
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p, allowMissingColumns=True)
-        out = out.select(*[F.col(f"`{c}`") if c in out.columns else F.lit(None).cast("string").alias(c)
-                           for c in wanted], F.col("__file").alias("file_name"))
-    else:
-        out = spark.createDataFrame([], ", ".join(f"`{c}` string" for c in wanted) + ", file_name string")
-    rej = spark.createDataFrame(rejects, REJECT_SCHEMA)
-    return Drop(out, rej)
+    wanted = [*columns, *sorted({n for names in accepted.values() for n in names if n not in columns})]
+    places = {path: [names.index(c) if c in names else -1 for c in wanted] for path, names in accepted.items()}
+    csvs = {path: at for path, at in places.items() if path.lower().endswith(".csv")}
+    books = {path: at for path, at in places.items() if path not in csvs}
+    found = spark.createDataFrame([], "file_name string, cells array<string>")
+    if csvs:
+        found = found.unionByName(_scan_csv(spark, csvs, max(len(accepted[path]) for path in csvs)))
+    if books:
+        found = found.unionByName(_scan_xlsx(spark, books))
+    rows = found.select(*[F.col("cells")[i].alias(c) for i, c in enumerate(wanted)], "file_name")
+    return Drop(rows, spark.createDataFrame(rejects, REJECT_SCHEMA))
 
 
 def _dedupe(names: list[str]) -> list[str]:
@@ -219,15 +212,15 @@ def _dedupe(names: list[str]) -> list[str]:
     return out
 
 
-def read_payment_drop(spark: SparkSession, folder: str) -> Drop:
+def read_payment_drop(spark: SparkSession, folder: str, skip: Collection[str] = ()) -> Drop:
     """Payment export files with raw or clean headers, as the 13 clean columns."""
-    return read_drop(spark, folder, payment_names, "customer_id", PAYMENT_COLUMNS)
+    return read_drop(spark, folder, payment_names, "customer_id", PAYMENT_COLUMNS, skip=skip)
 
 
-def read_ivr_drop(spark: SparkSession, folder: str) -> Drop:
+def read_ivr_drop(spark: SparkSession, folder: str, skip: Collection[str] = ()) -> Drop:
     """Dialer export files as the 22 standard columns; fails when no file has
     a CustomerID column."""
-    return read_drop(spark, folder, standard_names, "CustomerID", IVR_COLUMNS, require_any_key=True)
+    return read_drop(spark, folder, standard_names, "CustomerID", IVR_COLUMNS, require_any_key=True, skip=skip)
 
 
 def read_allocation_workbooks(spark: SparkSession, folder: str) -> Drop:

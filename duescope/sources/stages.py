@@ -1,41 +1,55 @@
 """Stored report stages: Parquet folders that later steps read back.
 
-A stage is replaced as a whole on every run (``overwrite``), so a rerun of
-the same day gives the same files. The master step treats a missing, empty or
-keyless stage as absent and skips it.
+Each write of a stage makes a new version of it, and readers take the newest
+complete one. A rerun therefore never deletes what an earlier run stored, and a
+stage can be rebuilt while others read it. The master step treats a missing,
+empty or keyless stage as absent and skips it. Old versions may be expired by age.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-def stage_path(stage_dir: str, name: str) -> str:
-    return f"{stage_dir.rstrip('/')}/{name}"
+from duescope.session import scratch_path
 
+VERSION = "version-"
 
-def write_stage(df: DataFrame, stage_dir: str, name: str) -> str:
-    """Replace a stage with ``df``; returns its path."""
-    path = stage_path(stage_dir, name)
-    df.write.mode("overwrite").parquet(path)
-    return path
 
+def _versions(spark: SparkSession, folder: str) -> dict[int, bool]:
+    """The versions below ``folder``, each with whether it is complete."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return {}
+    names = [status.getPath().getName() for status in fs.listStatus(path)]
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return {int(n.removeprefix(VERSION)): fs.exists(done(f"{folder}/{n}/_SUCCESS"))
+            for n in names if n.startswith(VERSION)}
 
-def read_stage(spark: SparkSession, stage_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(stage_path(stage_dir, name))
+
+def new_version(spark: SparkSession, stage_dir: str, name: str) -> str:
+    """The folder of the next version of a stage."""
+    folder = f"{stage_dir.rstrip('/')}/{name}"
+    return f"{folder}/{VERSION}{max(_versions(spark, folder), default=0) + 1}"
+
+
+def write_stage(df: DataFrame, stage_dir: str, name: str) -> None:
+    df.write.parquet(new_version(df.sparkSession, stage_dir, name))
+
+
+def read_stage(spark: SparkSession, stage_dir: str, name: str) -> DataFrame | None:
+    """The newest complete version of a stage, or None."""
+    folder = f"{stage_dir.rstrip('/')}/{name}"
+    complete = [version for version, done in _versions(spark, folder).items() if done]
+    return spark.read.parquet(f"{folder}/{VERSION}{max(complete)}") if complete else None
 
 
 def optional_stage(spark: SparkSession, stage_dir: str, name: str,
                    key: str = "customer_id") -> DataFrame | None:
     """The stage with its key cast to text, or None when it is missing, has no
     key column or has no rows."""
-    try:
-        df = read_stage(spark, stage_dir, name)
-    except AnalysisException:
-        return None
-    if key not in df.columns:
-        return None
-    if not df.take(1):
+    df = read_stage(spark, stage_dir, name)
+    if df is None or key not in df.columns or not df.take(1):
         return None
     return df.withColumn(key, df[key].cast("string"))
 
@@ -47,3 +61,11 @@ def store_and_reload(df: DataFrame, stage_dir: str | None, name: str) -> DataFra
         return df
     write_stage(df, stage_dir, name)
     return read_stage(df.sparkSession, stage_dir, name)
+
+
+def stored_once(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` below the shared checkpoint folder and read it back, for a
+    table that several jobs read. Survives lost executors."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
