@@ -15,8 +15,6 @@ Modes:
 
 * ``previous``: the previous row's values in the group (``prev_<col>``) and
   ``__has_prev``;
-* ``carry``: nulls replaced by the last non-null value earlier in the group
-  (``carry_<col>``);
 * ``cumsum``: running sums in the group, current row included (``sum_<col>``).
 """
 
@@ -32,7 +30,7 @@ from pyspark.sql.types import BinaryType, BooleanType, IntegerType, StructField,
 from duescope.session import checkpoint_root
 
 _PID = "__pid"
-_PREFIX = {"previous": "prev_", "carry": "carry_", "cumsum": "sum_"}
+_PREFIX = {"previous": "prev_", "cumsum": "sum_"}
 
 
 def _sorted_slices(df: DataFrame, keys: list[str], order: list[str], num_partitions: int | None) -> DataFrame:
@@ -47,13 +45,12 @@ def _sorted_slices(df: DataFrame, keys: list[str], order: list[str], num_partiti
     return s.withColumn(_PID, F.spark_partition_id())
 
 
-def _runs(keys_frame: pd.DataFrame, prev_key) -> pd.Series:
+def _runs(keys: pd.DataFrame, prev_key) -> pd.Series:
     """True where a row starts a new group (its key differs from the row before)."""
-    if len(keys_frame) == 0:
-        return pd.Series([], dtype=bool)
-    tup = list(keys_frame.itertuples(index=False, name=None))
-    before = [prev_key] + tup[:-1]
-    return pd.Series([a != b for a, b in zip(tup, before)], index=keys_frame.index)
+    before = keys.shift(1)
+    new = ~((keys == before) | (keys.isna() & before.isna())).all(axis=1)
+    new.iloc[0] = tuple(keys.iloc[0]) != prev_key
+    return new
 
 
 class _Scanner:
@@ -78,13 +75,6 @@ class _Scanner:
                 shifted.iloc[0] = first
                 out[f"prev_{c}"] = shifted.where(~new, None)
             out["__has_prev"] = ~new
-        elif self.mode == "carry":
-            for c in self.cols:
-                filled = pdf[c].astype(object).groupby(gid).ffill()
-                seed = self.vals.get(c)
-                if seed is not None:
-                    filled = filled.where(~(cont & filled.isna()), seed)
-                out[f"carry_{c}"] = filled
         else:
             for c in self.cols:
                 run = pdf[c].fillna(0).groupby(gid).cumsum()
@@ -97,8 +87,6 @@ class _Scanner:
         last_key = tuple(pdf[self.keys].iloc[-1])
         if self.mode == "previous":
             self.vals = {c: _py(pdf[c].iloc[-1]) for c in self.cols}
-        elif self.mode == "carry":
-            self.vals = {c: _py(out[f"carry_{c}"].iloc[-1]) for c in self.cols}
         else:
             self.vals = {c: _py(out[f"sum_{c}"].iloc[-1]) for c in self.cols}
         self.key = last_key
@@ -164,11 +152,7 @@ def _scan(df: DataFrame, keys: list[str], order: list[str], cols: list[str], mod
         if mode == "previous" or state is None or first_key != state[0] or last_key != first_key:
             state = (last_key, vals)
         else:
-            if mode == "carry":
-                merged = {c: (vals.get(c) if vals.get(c) is not None else state[1].get(c)) for c in cols}
-            else:
-                merged = {c: (vals.get(c) or 0) + (state[1].get(c) or 0) for c in cols}
-            state = (last_key, merged)
+            state = (last_key, {c: (vals.get(c) or 0) + (state[1].get(c) or 0) for c in cols})
 
     # pass 2: rescan each slice starting from its incoming state
     def apply(batches):
@@ -203,12 +187,6 @@ def previous_in_group(df: DataFrame, keys: list[str], order: list[str], cols: li
     return _scan(df, keys, order, cols, "previous", num_partitions)
 
 
-def carry_forward(df: DataFrame, keys: list[str], order: list[str], cols: list[str],
-                  num_partitions: int | None = None) -> DataFrame:
-    """Adds ``carry_<col>``: the value, or the last non-null one before it in the group."""
-    return _scan(df, keys, order, cols, "carry", num_partitions)
-
-
 def running_sum(df: DataFrame, keys: list[str], order: list[str], cols: list[str],
                 num_partitions: int | None = None) -> DataFrame:
     """Adds ``sum_<col>``: running sum within the group, current row included."""

@@ -5,14 +5,14 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duescope.functions.dates import as_date, day_start, lit_date, lit_ts, month_start
 from duescope.functions.keys import int_key, normalize_key
 from duescope.functions.text import lower_label
 from duescope.operators.filters import before_day_end
-from duescope.operators.sequence import carry_forward, previous_in_group, running_sum
+from duescope.operators.sequence import running_sum
 from duescope.plans import duckdb_sql as Q
 from duescope.plans.normalize import allocation_keys, label_comments, normalize_calls, normalize_payments
 from duescope.plans.reports import DEFAULT_AS_OF
@@ -55,11 +55,12 @@ def write_timeline(timeline: DataFrame, path: str, buckets: int = 256) -> None:
     """Store the timeline partitioned by a hash bucket of the customer and
     sorted by customer and time inside each file, so one customer's history
     is read from one partition folder with row-group skipping. Tasks write
-    ranges of that order, which may cut a busy customer's history in several."""
+    ranges of that order, which may cut a busy customer's history in several.
+    ``path`` must be new."""
     (timeline.withColumn("bucket", timeline_bucket(F.col("customer_id"), buckets))
      .repartitionByRange("bucket", "customer_id", "event_ts")
      .sortWithinPartitions("bucket", "customer_id", "event_ts")
-     .write.mode("overwrite").partitionBy("bucket").parquet(path))
+     .write.partitionBy("bucket").parquet(path))
 
 
 def read_customer_timeline(spark: SparkSession, path: str, customer_id: str, buckets: int = 256) -> DataFrame:
@@ -217,22 +218,30 @@ def repeat_ticket_customers(tickets: DataFrame, span_days: int = 30, min_tickets
         "user_id", F.col("max_in_30d").cast("bigint"), "window_start")
 
 
+def login_bins(logins: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """First and last login and their number for each customer and clock
+    interval of ``gap_minutes``. Logins of one interval are closer than the gap,
+    so they always share a session, and the table holds at most one row for each
+    customer and interval, however busy the customer."""
+    lg = logins.where(F.col("create_date").isNotNull() & F.col("customer_id").isNotNull())
+    return lg.groupBy("customer_id", F.window("create_date", f"{gap_minutes} minutes")["start"].alias("bin")).agg(
+        F.min("create_date").alias("first"), F.max("create_date").alias("last"), F.count(F.lit(1)).alias("n"))
+
+
+def sessions_of_bins(bins: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Sessions from ``login_bins``: one ends where the next login is
+    ``gap_minutes`` or more away."""
+    by_time = Window.partitionBy("customer_id").orderBy("bin")
+    previous = F.lag("last").over(by_time)
+    starts = F.when(previous.isNull() | (F.col("first") >= previous + F.expr(f"INTERVAL {gap_minutes} MINUTES")), F.col("first"))
+    placed = bins.withColumn("starts", starts).withColumn("session_start", F.last("starts", ignorenulls=True).over(by_time))
+    return placed.groupBy("customer_id", "session_start").agg(
+        F.max("last").alias("session_end"), F.sum("n").alias("logins"))
+
+
 def login_sessions(logins: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Sessions of consecutive logins less than ``gap_minutes`` apart.
-    The previous login comes from a balanced sorted scan; session starts are
-    then carried forward to their logins."""
-    lg = logins.where(F.col("create_date").isNotNull() & F.col("customer_id").isNotNull()).select(
-        "customer_id", "create_date")
-    lg = lg.withColumn("__seq", F.monotonically_increasing_id())
-    prev = previous_in_group(lg, ["customer_id"], ["create_date", "__seq"], ["create_date"])
-    starts = prev.withColumn("session_start", F.when(
-        ~F.col("__has_prev")
-        | (F.col("create_date") >= F.col("prev_create_date") + F.expr(f"INTERVAL {gap_minutes} MINUTES")),
-        F.col("create_date")))
-    filled = carry_forward(starts.select("customer_id", "create_date", "__seq", "session_start"),
-                           ["customer_id"], ["create_date", "__seq"], ["session_start"])
-    return filled.groupBy("customer_id", F.col("carry_session_start").alias("session_start")).agg(
-        F.max("create_date").alias("session_end"), F.count(F.lit(1)).alias("logins"))
+    """Sessions of consecutive logins less than ``gap_minutes`` apart."""
+    return sessions_of_bins(login_bins(logins, gap_minutes), gap_minutes)
 
 
 # --------------------------------------------------------------------------- file lateness

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from duescope.functions.dates import month_start
 from duescope.operators.aggregates import earliest_value
+from duescope.plans.activity import login_bins, sessions_of_bins
 from duescope.plans.calls import talk_seconds
 from duescope.plans.normalize import label_comments, normalize_calls, normalize_payments
 from duescope.plans.reports import DEFAULT_AS_OF
@@ -139,6 +140,15 @@ def run_logins_latest_stream(spark: SparkSession, source_dir: str, sink_dir: str
     return current_rows(spark, sink_dir, ["customer_id"])
 
 
+def run_login_sessions_stream(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
+                              gap_minutes: int = 30, files_per_trigger: int = 1) -> DataFrame:
+    """Login sessions, kept current as short clock intervals per customer; a late
+    login changes its own interval, and may join two sessions."""
+    s = file_stream(spark, source_dir, schema_of("device_logins"), files_per_trigger)
+    run_keyed_updates(login_bins(s, gap_minutes), sink_dir, checkpoint_dir)
+    return sessions_of_bins(current_rows(spark, sink_dir, ["customer_id", "bin"]), gap_minutes)
+
+
 def run_comments_best_outcome_stream(spark: SparkSession, source_dir: str, labels: dict[str, DataFrame],
                                      sink_dir: str, checkpoint_dir: str, files_per_trigger: int = 1) -> DataFrame:
     s = file_stream(spark, source_dir, schema_of("collection_comments"), files_per_trigger)

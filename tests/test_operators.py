@@ -12,7 +12,7 @@ from duescope.functions.keys import normalize_key
 from duescope.functions.labels import priority_rank
 from duescope.functions.text import parse_amount
 from duescope.operators.conform import find_key_header, payment_names, standard_names
-from duescope.operators.sequence import carry_forward, previous_in_group, running_sum
+from duescope.operators.sequence import previous_in_group, running_sum
 from duescope.plans.notes import absorption_probabilities
 from duescope.sources.drops import read_ivr_drop, read_payment_drop
 from duescope.sources.excel import read_rows, write_workbook
@@ -85,9 +85,6 @@ def test_sorted_scans_match_windows(spark):
     sums = {r["id"]: r["s"] for r in df.withColumn("s", F.sum(F.coalesce("v", F.lit(0))).over(w)).collect()}
     got = {r["id"]: r["sum_v"] for r in running_sum(df, ["g"], ["t", "id"], ["v"], num_partitions=7).collect()}
     assert got == sums
-    ff = {r["id"]: r["f"] for r in df.withColumn("f", F.last("v", ignorenulls=True).over(w)).collect()}
-    got = {r["id"]: r["carry_v"] for r in carry_forward(df, ["g"], ["t", "id"], ["v"], num_partitions=7).collect()}
-    assert got == ff
 
 
 def test_workbook_round_trip():
