@@ -283,14 +283,15 @@ def _as_text(df: DataFrame, c: str) -> F.Column:
 
 def master_change_log(previous: DataFrame, current: DataFrame) -> DataFrame:
     """Changed master columns per customer between two days' masters."""
-    def long(df, name):
-        cols = [c for c in CHANGE_LOG_COLUMNS if c in df.columns]
-        arr = F.array(*[F.struct(F.lit(c).alias("column_name"), _as_text(df, c).alias("v")) for c in cols])
-        return df.select("customer_id", F.explode(arr).alias("e")).select(
-            "customer_id", "e.column_name", F.col("e.v").alias(name))
-    j = long(previous, "old_value").join(long(current, "new_value"), ["customer_id", "column_name"])
-    return j.where(~F.col("old_value").eqNullSafe(F.col("new_value"))).select(
-        "customer_id", "column_name", "old_value", "new_value")
+    def values(df: DataFrame, side: str) -> DataFrame:
+        return df.select("customer_id", F.struct(*[_as_text(df, c).alias(c) for c in columns]).alias(side))
+
+    columns = [c for c in CHANGE_LOG_COLUMNS if c in previous.columns and c in current.columns]
+    both = values(previous, "old").join(values(current, "new"), "customer_id")
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"old.{c}").alias("old_value"),
+                               F.col(f"new.{c}").alias("new_value")) for c in columns])
+    changed = F.filter(pairs, lambda p: ~p["old_value"].eqNullSafe(p["new_value"]))
+    return both.select("customer_id", F.inline(changed))
 
 
 # --------------------------------------------------------------------------- runners

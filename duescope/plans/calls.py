@@ -165,16 +165,18 @@ def approx_talk_time_quantiles(calls: DataFrame, accuracy: int = 10_000) -> Data
                                                       enumerate(("p50", "p90", "p99"))])
 
 
-def heavy_hitter_numbers(calls: DataFrame, phi: float = 0.001) -> DataFrame:
-    """Numbers taking at least ``phi`` of all dial attempts. Counts are exact
-    (map-side combined per number), which is within any error bound; the
-    total is one scalar."""
-    counts = (calls.where(F.col("mobile").isNotNull())
-              .groupBy("mobile").agg(F.count(F.lit(1)).alias("n")))
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    out = counts.where(F.col("n") >= F.lit(phi * total))
-    return out.select("mobile", F.col("n").cast("double").alias("calls_est"),
-                      (F.col("n") / F.lit(float(total) if total else 1.0)).alias("share_est"))
+def heavy_hitter_numbers(calls: DataFrame, phi: float = 0.001, eps: float = 0.0002) -> DataFrame:
+    """Numbers taking at least ``phi`` of all dial attempts, and none below
+    ``phi - eps``, with counts that are off by less than ``eps`` of all attempts.
+
+    One pass with a mergeable frequent-items sketch, whose error is 3.5 attempts
+    in each ``tracked``; it is sized for half of ``eps``."""
+    tracked = int(7 / eps) + 1
+    top = F.expr(f"approx_top_k(mobile, {int(1 / (phi - eps)) + 1}, {tracked})")
+    found = calls.where(F.col("mobile").isNotNull()).agg(top.alias("top"), F.count(F.lit(1)).alias("total"))
+    share = F.col("count") / F.col("total")
+    return found.select("total", F.inline("top")).where(share >= phi - eps / 2).select(
+        F.col("item").alias("mobile"), F.col("count").cast("double").alias("calls_est"), share.alias("share_est"))
 
 
 def call_audit_sample(calls: DataFrame, k: int = 20, seed: int = 7) -> DataFrame:
@@ -302,8 +304,9 @@ def run_approx_talk_time_quantiles(spark: SparkSession, folder: str) -> DataFram
     return approx_talk_time_quantiles(_calls(spark, folder))
 
 
-def run_heavy_hitter_numbers(spark: SparkSession, folder: str, phi: float = 0.001) -> DataFrame:
-    return heavy_hitter_numbers(_calls(spark, folder), phi)
+def run_heavy_hitter_numbers(spark: SparkSession, folder: str, phi: float = 0.001,
+                             eps: float = 0.0002) -> DataFrame:
+    return heavy_hitter_numbers(_calls(spark, folder), phi, eps)
 
 
 def run_call_audit_sample(spark: SparkSession, folder: str, k: int = 20, seed: int = 7) -> DataFrame:

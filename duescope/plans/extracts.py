@@ -39,10 +39,8 @@ def tickets_extract(tickets: DataFrame, since=DEFAULT_TICKETS_SINCE) -> DataFram
 def comments_extract(comments: DataFrame, labels: dict[str, DataFrame], as_of=DEFAULT_AS_OF) -> DataFrame:
     """The month's notes decoded through the label tables, newest first."""
     c = comments.where(in_calendar_month("create_date", as_of))
-    lab = label_comments(c, **labels)
-    raw_ids = c.select("id", F.col("customer_id").alias("__cid"))
-    out = lab.join(raw_ids, "id").select(
-        "id", F.col("__cid").alias("customer_id"), F.col("disposition").alias("collection_disposition"),
+    out = label_comments(c, **labels).select(
+        "id", F.col("customer_id").cast("bigint"), F.col("disposition").alias("collection_disposition"),
         F.col("sub_disposition").alias("collection_sub_disposition"),
         F.col("sub_disposition2").alias("collection_sub_disposition2"), "callback_date", "ptp_date", "comment_date")
     return out.orderBy(F.desc("comment_date"))

@@ -18,7 +18,8 @@ def read_table(spark: SparkSession, url: str, table: str, properties: dict | Non
     and bounds, rows are read by ``num_partitions`` parallel range queries;
     rows outside the bounds still land in the first or last range."""
     r = (spark.read.format("jdbc").option("url", url).option("dbtable", table)
-         .option("fetchsize", fetch_size).option("pushDownPredicate", True))
+         .option("fetchsize", fetch_size).option("pushDownPredicate", True)
+         .option("preferTimestampNTZ", True))  # times without a zone, as in the stored tables
     for k, v in (properties or {}).items():
         r = r.option(k, v)
     if partition_column is not None:
