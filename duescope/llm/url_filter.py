@@ -5,8 +5,9 @@ smoothed variable-order Markov model of characters. The difference of the two
 log-likelihoods, per character, judges all other addresses; the cut is set on
 rule-judged addresses that the models have not seen.
 
-Characters fall into 32 kinds and a context has three at most, so a model has
-at most 32^4 counts, however many addresses there are.
+Letters in either case, digits and the signs that part addresses are a symbol
+each, all other bytes are one, and a context has three symbols at most. So a
+model has at most 48^4 counts, however many addresses there are.
 
 Rows: a null address, or one without ``://``, has an empty host and path, fits
 no rule and is allowed unless its characters say otherwise. Without addresses
@@ -28,36 +29,26 @@ from pyspark.sql import functions as F
 from duescope.llm.common import as_bytes, map_batches
 
 ALLOW, BLOCK = "allow", "block"
-KINDS, ORDER = 32, 4
-
-
-def _kinds() -> bytes:
-    """The kind of each byte: a-z, digits, dot, slash, dash, query signs, others."""
-    kinds = bytearray([31]) * 256
-    for chars, kind in ((string.digits, 26), (".", 27), ("/", 28), ("-_", 29), ("?&=#%+:", 30)):
-        for c in chars:
-            kinds[ord(c)] = kind
-    for i, c in enumerate(string.ascii_lowercase):
-        kinds[ord(c)] = kinds[ord(c.upper())] = i
-    return bytes(kinds)
-
-
-KIND_OF_BYTE = _kinds()
+#: Letters in either case, digits and the signs that part addresses. Anything else is the last symbol.
+ALPHABET = string.ascii_lowercase + string.digits + "./-_?&=#%+:"
+SYMBOLS, ORDER = len(ALPHABET) + 1, 4
+SYMBOL_OF_BYTE = bytes(ALPHABET.find(chr(b).lower()) % SYMBOLS if b < 128 else SYMBOLS - 1 for b in range(256))
+BEFORE = bytes([ALPHABET.index("/")]) * (ORDER - 1)
 
 
 def grams(url: bytes | None) -> np.ndarray:
-    """For each character after the scheme, its kind and the three before it as
+    """For each character after the scheme, its symbol and the three before it as
     one number. Slashes stand before the first character."""
     text = (url or b"").partition(b"://")
-    codes = np.frombuffer(b"\x1c\x1c\x1c" + (text[2] or text[0]).translate(KIND_OF_BYTE), np.uint8).astype(np.int32)
-    return ((codes[:-3] * KINDS + codes[1:-2]) * KINDS + codes[2:-1]) * KINDS + codes[3:]
+    codes = np.frombuffer(BEFORE + (text[2] or text[0]).translate(SYMBOL_OF_BYTE), np.uint8).astype(np.int32)
+    return ((codes[:-3] * SYMBOLS + codes[1:-2]) * SYMBOLS + codes[2:-1]) * SYMBOLS + codes[3:]
 
 
 def log_probabilities(counts: np.ndarray, weight: float = 4.0) -> np.ndarray:
     """log P(character | three before it) for each gram. Each order leans on the
     one below with the weight of ``weight`` observations."""
-    table = counts.reshape([KINDS] * ORDER).astype(np.float64)
-    p: np.ndarray = np.full(KINDS, 1 / KINDS)
+    table = counts.reshape([SYMBOLS] * ORDER)
+    p: np.ndarray = np.full(SYMBOLS, 1 / SYMBOLS, np.float32)
     for length in range(1, ORDER + 1):
         seen = table.sum(axis=tuple(range(ORDER - length)))
         p = (seen + weight * p) / (seen.sum(axis=-1, keepdims=True) + weight)
@@ -115,16 +106,16 @@ def learn_urls(ruled: DataFrame) -> UrlModel:
 
     grouped = (map_batches(ruled.where(part != 0).select("url", "accepted"), counted,
                            "accepted boolean, gram int, n long")
-               .groupBy("accepted", "gram").agg(F.sum("n").alias("n")).toPandas())  # 2 * 32^4 rows at most
+               .groupBy("accepted", "gram").agg(F.sum("n").alias("n")).toPandas())  # 2 * 48^4 rows at most
     if grouped["accepted"].nunique() < 2:
-        return UrlModel(np.zeros(KINDS ** ORDER, np.float32), -np.inf)
+        return UrlModel(np.zeros(SYMBOLS ** ORDER, np.float32), -np.inf)
     tables = []
     for side in (True, False):
         own = grouped[grouped["accepted"].astype(bool) == side]
-        counts = np.zeros(KINDS ** ORDER)
+        counts = np.zeros(SYMBOLS ** ORDER, np.float32)
         counts[own["gram"].astype(int)] = own["n"]
         tables.append(log_probabilities(counts))
-    model = UrlModel((tables[0] - tables[1]).astype(np.float32), 0.0)
+    model = UrlModel(tables[0] - tables[1], 0.0)
     # scores in steps of 1/100 per side: at most 2 * 4001 rows
     bins = (scored(ruled.where(part == 0).select(F.lit(0).cast("long"), "url", "accepted"), model)
             .groupBy("extra", F.round(F.greatest(F.least("score", F.lit(20.0)), F.lit(-20.0)), 2).alias("at"))

@@ -115,3 +115,14 @@ def test_addresses_follow_the_longest_rule_then_the_models(spark):
     assert found["https://new.net/win/casino99"] == (None, "block")
     assert found["https://new.net/read/5"] == (None, "allow") == found[None]
     assert url_filter.judge_urls(pages.where("false"), ["good.org/"], []).collect() == []
+
+
+def test_addresses_that_differ_in_a_digit_or_sign_alone(spark):
+    """Made-up addresses: rejected ones start with 1, or have a plus, and are else like the accepted."""
+    urls = [f"https://w.good.org/en/{i}" for i in range(2000, 2400)] + [f"https://w.good.org/fr/a-{i}" for i in range(400)]
+    urls += [f"https://w.good.org/en/{i}" for i in range(1000, 1400)] + [f"https://w.bad.org/fr/a+{i}" for i in range(400)]
+    new = {"https://w.new.org/en/1777": "block", "https://w.new.org/en/2777": "allow",
+           "https://w.new.org/fr/a+777": "block", "https://w.new.org/fr/a-777": "allow"}
+    pages = spark.createDataFrame(list(enumerate([*urls, *new])), "page_id long, url string")
+    rows = url_filter.judge_urls(pages, ["good.org/"], ["good.org/en/1", "bad.org/"]).where("rule is null").collect()
+    assert {[*urls, *new][r["page_id"]]: r["verdict"] for r in rows} == new
