@@ -48,6 +48,19 @@ def test_language_of_odd_rows(languages, odd_docs, no_docs):
     assert language_id.in_known_language(no_docs, model).collect() == []
 
 
+def test_only_texts_in_a_known_language_stay(spark, languages):
+    """Made-up languages and texts, besides one Russian sentence."""
+    russian = "Все люди рождаются свободными и равными в своём достоинстве и правах. "
+    pick = random.Random(5)
+    letters = " ".join("".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(80))
+    texts = [russian, russian * 40, letters, spoken("aa", 903, 200), spoken("oo", 904, 3), "key 4f9a71c0d2e8 ba da",
+             spoken("aa", 905, 300) + " " + spoken("ee", 906, 300), spoken("oo", 907, 300) + " " + russian * 10]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = language_id.learn_languages(languages)
+    assert {r["doc_id"] for r in language_id.in_known_language(docs, model).collect()} == {3, 4, 5, 6, 7}
+    assert language_id.in_known_language(languages, model).count() == languages.count()
+
+
 def test_quality_of_held_out_documents(spark, odd_docs, no_docs):
     def text(i):  # every fourth is made-up junk
         return invented(i, 60) if i % 4 else " ".join(f"{w} ###" for w in invented(i, 60).split())
