@@ -7,7 +7,8 @@ pages whose markup names the main content itself (``article`` or ``main``), by
 how often words and tags of each kind lie inside it.
 
 Menus, page headers and footers, sidebars, notices, adverts, forms and reader
-comments are left out of the text also where they stand inside the article, and
+comments are left out of the text also where they stand inside the article (but
+not what looks like one of them and wraps the page's content), and
 an ``article`` or ``main`` element around the found stretch is taken whole, as
 are headings right before it.
 
@@ -60,34 +61,70 @@ class Piece:
     mains: tuple[int, ...]
 
 
-def _is_boilerplate(name: str, attributes: str, inside_main: bool) -> bool:
+def _boilerplate_signs(name: str, attributes: str, inside_main: bool) -> dict[str, bool]:
+    """What marks a container as boilerplate, and whether that may also stand on
+    what wraps a whole page: forms do, and so do classes such as ``has-sidebar``,
+    of which only one end is a hint."""
+    signs = {}
     if name in BOILERPLATE or name == "header" and not inside_main:
-        return True
+        signs[name] = name in ("form", "fieldset")
     if name in ("html", "body", "main") or not attributes:
-        return False
+        return signs
     for key, *values in ATTRIBUTE.findall(attributes):
         for value in "".join(values).lower().split():
             parts = re.split(r"[-_]+", value)
-            if key.lower() == "role" and value in ROLES or key.lower() != "role" and {parts[0], parts[-1]} & HINTS:
-                return True
-    return bool(re.search(r"(?:^|\s)hidden(?:\s|=|$)", attributes, re.I))
+            if key.lower() == "role":
+                if value in ROLES:
+                    signs[value] = value == "form"
+            elif {parts[0], parts[-1]} & HINTS:
+                signs["." + value] = not {parts[0], parts[-1]} <= HINTS
+    if re.search(r"(?:^|\s)hidden(?:\s|=|$)", attributes, re.I):
+        signs["hidden"] = False
+    return signs
+
+
+def _boilerplate(signs: list[dict[str, bool]], words: list[tuple[int, tuple[int, ...]]],
+                 main: tuple[int, ...]) -> list[bool]:
+    """Which marked containers are boilerplate, from the ``signs`` of each, the
+    number of words of each text with the marked containers around it, and those
+    around the main element. What wraps the page's content is none: containers
+    around the main element, and signs under which most of the words stand."""
+    total = 0
+    under: dict[str, int] = {}
+    for n, around in words:
+        found = {sign: wraps for k in around if k not in main for sign, wraps in signs[k].items()}
+        if all(found.values()):
+            total += n
+            for sign in found:
+                under[sign] = under.get(sign, 0) + n
+    return [k not in main and any(not wraps or under.get(sign, 0) * 2 <= total for sign, wraps in own.items())
+            for k, own in enumerate(signs)]
 
 
 def pieces(html: str | None) -> list[Piece]:
     """The page in order. Text of one block is one piece unless a tag that ends
     blocks lies between; its white space is single."""
     out: list[Piece] = []
-    stack: list[tuple[str, bool]] = []  # containers around, and whether each starts boilerplate
+    marked: list[tuple[int, ...]] = []  # for each piece, the containers around it that bear signs of boilerplate
+    signs: list[dict[str, bool]] = []
+    stack: list[tuple[str, int | None]] = []  # containers around, and their place in signs
     mains: tuple[int, ...] = ()
+    main_elements: dict[int, list] = {}  # words, and marked containers around, of those in no other article
     numbers = 0
     block, text = "body", []
 
+    def add(kind: str, words: str | None) -> None:
+        out.append(Piece(kind, words, False, mains))
+        marked.append(tuple(k for _, k in stack if k is not None))
+
     def flush() -> None:
         words = " ".join("".join(text).split())
         text.clear()
         if words:
-            boilerplate = any(b for _, b in stack)
-            out.append(Piece("boilerplate" if boilerplate else block, words, boilerplate, mains))
+            add(block, words)
+            nearest = next((m for m in reversed(mains) if m in main_elements), None)
+            if nearest is not None:
+                main_elements[nearest][0] += words.count(" ") + 1
 
     for match in PIECES.finditer(html or ""):
         _, slash, name, attributes, cut_slash, cut_name, cut_attributes, content = match.groups()
@@ -95,6 +132,7 @@ def pieces(html: str | None) -> list[Piece]:
             text.append(unescape(content))
             continue
         name, slash = (name or cut_name or "").lower(), slash or cut_slash
+        attributes = attributes or cut_attributes or ""
         if not name:
             continue
         if name in INLINE:
@@ -104,11 +142,15 @@ def pieces(html: str | None) -> list[Piece]:
         flush()
         if name in CONTAINERS:
             if not slash:
-                starts = _is_boilerplate(name, attributes or cut_attributes or "", bool(mains))
-                stack.append((name, starts))
+                found = _boilerplate_signs(name, attributes, bool(mains))
                 if name in ("article", "main"):
                     numbers += 1
                     mains += (numbers,)
+                    if all(n != "article" for n, _ in stack):
+                        main_elements[numbers] = [0, tuple(k for _, k in stack if k is not None)]
+                stack.append((name, len(signs) if found else None))
+                if found:
+                    signs.append(found)
             elif any(n == name for n, _ in stack):
                 while True:
                     closed = stack.pop()[0]
@@ -116,10 +158,17 @@ def pieces(html: str | None) -> list[Piece]:
                         mains = mains[:-1]
                     if closed == name:
                         break
-        inside = any(b for _, b in stack)
-        out.append(Piece("boilerplate tag" if inside else f"<{name}>", None, inside, mains))
+        add(f"<{name}>", None)
         block = name if not slash else "body"
     flush()
+    if signs:
+        main = max(main_elements.values(), key=lambda m: m[0], default=[0, ()])[1]
+        words = [(p.text.count(" ") + 1, around) for p, around in zip(out, marked) if p.text is not None]
+        boilerplate = _boilerplate(signs, words, main)
+        for piece, around in zip(out, marked):
+            if any(boilerplate[k] for k in around):
+                piece.boilerplate = True
+                piece.kind = "boilerplate tag" if piece.text is None else "boilerplate"
     return out
 
 

@@ -72,6 +72,25 @@ def test_article_without_what_surrounds_it(scores):
     assert html_extraction.main_text(plain, scores) == "Title Some words of text in a plain page"
 
 
+BODY = "<h1>Title</h1><p>" + "some words " * 20 + "</p><p>The end</p>"
+BODY_TEXT = "Title " + "some words " * 20 + "The end"
+
+
+@pytest.mark.parametrize("start, end", [
+    ("<form id='aspnetForm'>", "</form>"), ("<div class='has-sidebar'>", "</div>"),
+    ("<div class='elementor-widget'>", "</div>"), ("<div class='widget'><article>", "</article></div>"),
+    ("<form><main>", "</main></form>"), ("<main><div class='sidebar'><article>", "</article></div></main>")])
+def test_what_wraps_the_content_is_no_boilerplate(scores, start, end):
+    menu, notice = "<nav>Home About</nav>", "<div class='cookie-notice'>We use cookies</div>"
+    page = f"<body>{menu}{start}{menu}{BODY}{notice}{end}<footer>Us</footer>"
+    assert html_extraction.main_text(page, scores) == BODY_TEXT
+
+
+def test_content_in_several_wrappers_of_a_kind(scores):
+    page = "".join(f"<div class='elementor-widget'><p>{'word ' * 9}{i}</p></div>" for i in range(4))
+    assert html_extraction.main_text(page, scores).split() == [w for i in range(4) for w in ["word"] * 9 + [str(i)]]
+
+
 @pytest.mark.parametrize("html, text", [
     (None, ""), ("", ""), ("just  text", "just text"), ("<nav>menu only</nav>", ""), ("<p>cut <b", "cut"), ("<!-- open", ""),
     ("<p>a < b &lt; c &#233;&nbsp;d", "a < b < c é d"), ("<script>never closed", ""), ("<p title='>'>q</p></div></p>", "q")])
