@@ -29,18 +29,26 @@ from pyspark.sql import functions as F
 
 from duescope.llm.common import bounded_sample, map_batches
 
-#: A comment or declaration, an element whose content is no text, a tag, or text.
+#: A comment or declaration, an element whose content is no markup, a tag, or text.
 PIECES = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?"""
-    r"""|<(script|style|template|noscript|title|svg|math|iframe|object|textarea|select|button)\b.*?(?:</\1\s*>|\Z)"""
+    r"""|<(script|style)(?=[\s/>]).*?(?:</\1\s*>|\Z)"""
+    r"""|<(title|textarea|iframe|template|noscript)(?=[\s/>])(?:(?!<\2[\s/>]).)*?</\2\s*>"""
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*)>"""
     r"""|<(/?)([a-z][^\s/>]*)([^<>]*)\Z"""
     r"""|([^<]+|<)""", re.I | re.S)
 CONTAINERS = frozenset("address article aside body center details dialog div fieldset figure footer form header html "
                        "main menu nav ol section table ul".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp "
-                   "small span strike strong sub sup time tt u var wbr".split())
+                   "small span strike strong sub sup time tt u var wbr "
+                   "math annotation annotation-xml maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover "
+                   "mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext "
+                   "mtr munder munderover none semantics".split())
+#: Elements whose content is not the page's text.
+SKIPPED = frozenset("button iframe noscript object select svg template textarea title".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Tags that can't stand in an open ``SKIPPED`` element, so that one without an end ends there.
+BLOCKS = CONTAINERS | HEADINGS | frozenset("blockquote dd dl dt figcaption hr li p pre tbody td tfoot th thead tr".split())
 BOILERPLATE = frozenset("aside dialog fieldset footer form menu nav".split())
 #: First or last parts of class names and ids of what is no content.
 HINTS = frozenset("ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
@@ -83,6 +91,21 @@ def _boilerplate_signs(name: str, attributes: str, inside_main: bool) -> dict[st
     return signs
 
 
+def _ends(matches: list[re.Match]) -> dict[int, int]:
+    """For each ``SKIPPED`` element that is closed, where it starts and ends in ``matches``."""
+    ends: dict[int, int] = {}
+    opened: dict[str, list[int]] = {}
+    for at, match in enumerate(matches):
+        name = (match[4] or "").lower()
+        if name in SKIPPED:
+            if not match[3]:
+                if name != "svg" or not match[5].endswith("/"):
+                    opened.setdefault(name, []).append(at)
+            elif opened.get(name):
+                ends[opened[name].pop()] = at
+    return ends
+
+
 def _boilerplate(signs: list[dict[str, bool]], words: list[tuple[int, tuple[int, ...]]],
                  main: tuple[int, ...]) -> list[bool]:
     """Which marked containers are boilerplate, from the ``signs`` of each, the
@@ -126,17 +149,32 @@ def pieces(html: str | None) -> list[Piece]:
             if nearest is not None:
                 main_elements[nearest][0] += words.count(" ") + 1
 
-    for match in PIECES.finditer(html or ""):
-        _, slash, name, attributes, cut_slash, cut_name, cut_attributes, content = match.groups()
+    matches = list(PIECES.finditer(html or ""))
+    ends = _ends(matches)
+    resume, unclosed = 0, False
+    for at, match in enumerate(matches):
+        _, _, slash, name, attributes, cut_slash, cut_name, cut_attributes, content = match.groups()
+        if at < resume:
+            continue
         if content is not None:
-            text.append(unescape(content))
+            if not unclosed:
+                text.append(unescape(content))
             continue
         name, slash = (name or cut_name or "").lower(), slash or cut_slash
         attributes = attributes or cut_attributes or ""
-        if not name:
+        if name in SKIPPED:
+            if at in ends:
+                resume = ends[at] + 1
+            elif slash:
+                unclosed = False
+            elif not attributes.endswith("/"):
+                unclosed = True
+            continue
+        if not name or unclosed and name not in BLOCKS:
             continue
+        unclosed = False
         if name in INLINE:
-            if name == "br":
+            if name in ("br", "annotation"):
                 text.append(" ")
             continue
         flush()

@@ -91,6 +91,16 @@ def test_content_in_several_wrappers_of_a_kind(scores):
     assert html_extraction.main_text(page, scores).split() == [w for i in range(4) for w in ["word"] * 9 + [str(i)]]
 
 
+@pytest.mark.parametrize("odd, text", [
+    ("<svg viewBox='0 0 1 1'/>", ""), ("<svg><title>Icon</title><text>label</text></svg>", ""), ("<button>Menu", ""),
+    ("<button><div>Menu</div></button>", ""), ("<select><option>A<option>B", ""), ("<textarea>", ""),
+    ("<object data='a'>", ""), ("<iframe src='a'/>", ""), ("<button-group>Kept</button-group>", "Kept "),
+    ("<math><msup><mi>x</mi><mn>2</mn></msup><mo>=</mo><mn>4</mn></math>", "x2=4 ")])
+def test_skipped_elements_end_where_they_should(scores, odd, text):
+    page = f"<article>{odd}{BODY}<button>Send</button><svg></svg><iframe></iframe></article>"
+    assert html_extraction.main_text(page, scores) == text + BODY_TEXT
+
+
 @pytest.mark.parametrize("html, text", [
     (None, ""), ("", ""), ("just  text", "just text"), ("<nav>menu only</nav>", ""), ("<p>cut <b", "cut"), ("<!-- open", ""),
     ("<p>a < b &lt; c &#233;&nbsp;d", "a < b < c é d"), ("<script>never closed", ""), ("<p title='>'>q</p></div></p>", "q")])
