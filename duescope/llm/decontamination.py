@@ -112,8 +112,9 @@ def benchmark_seeds(benchmark: DataFrame, window: int) -> DataFrame:
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 5, min_coverage: float = 0.8) -> DataFrame:
-    """``(doc_id, item_id, n_tiles, coverage)`` for each document and each item
-    of whose words its tiles cover ``min_coverage`` or more."""
+    """``(doc_id, item_id, n_tiles, coverage, content)`` for each document and each
+    item of whose words its tiles cover ``min_coverage`` or more. ``content`` is the
+    hash of the document's text, which tells rows of one id, or of none, apart."""
     seeds = stored(benchmark_seeds(benchmark, window), "benchmark-seeds")
     slots = seeds.select(F.shiftrightunsigned("hash", 64 - MAP_BITS).alias("slot")).distinct().toPandas()["slot"]
     known = np.zeros(1 << MAP_BITS, dtype=bool)
@@ -134,10 +135,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 5, min_cov
         return out
 
     def covered(batch: pa.RecordBatch) -> dict[str, list]:
-        doc_id, item_id, words, pairs = (c.to_pylist() for c in batch.columns)
+        doc_id, item_id, words, pairs = (c.to_pylist() for c in batch.columns[:4])
         tiles = [tile([(p["position"], p["at"]) for p in x], window) for x in pairs]
         return {"doc_id": doc_id, "item_id": item_id, "n_tiles": [len(t) for t in tiles],
-                "coverage": [sum(n for _, _, n in t) / w for t, w in zip(tiles, words)]}
+                "coverage": [sum(n for _, _, n in t) / w for t, w in zip(tiles, words)], "content": batch.column(4)}
 
     in_docs = map_batches(docs.select("doc_id", "text", F.xxhash64("text")), hits,
                           "doc_id long, content long, position int, hash long")
@@ -146,12 +147,14 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 5, min_cov
                .agg(F.collect_set(F.struct("position", "at")).alias("seeds"))
                # a tile of n words has n - window + 1 seeds, so a fifth of what it covers at the least for five words
                .where(F.size("seeds") * window >= min_coverage * F.col("item_words")))
-    return (map_batches(matched.select("doc_id", "item_id", "item_words", "seeds"), covered,
-                        "doc_id long, item_id long, n_tiles int, coverage double")
+    return (map_batches(matched.select("doc_id", "item_id", "item_words", "seeds", "content"), covered,
+                        "doc_id long, item_id long, n_tiles int, coverage double, content long")
             .where(F.col("coverage") >= min_coverage))
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 5, min_coverage: float = 0.8) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item."""
-    found = contaminated(docs, benchmark, window, min_coverage).select(F.col("doc_id").alias("leaked_id")).distinct()
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["leaked_id"]), "left_anti")
+    found = contaminated(docs, benchmark, window, min_coverage).select(
+        F.col("doc_id").alias("leaked_id"), F.col("content").alias("leaked_content")).distinct()
+    return docs.join(found, docs["doc_id"].eqNullSafe(found["leaked_id"])
+                     & (F.xxhash64(docs["text"]) == found["leaked_content"]), "left_anti")

@@ -72,7 +72,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, with the share of it they hold."""
-    return decontamination.contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    found = decontamination.contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.drop("content")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -114,6 +114,15 @@ def test_leaks_whole_reordered_and_partial(spark, odd_docs, no_docs):
     assert decontamination.contaminated(docs, benchmark.where("false")).collect() == []
 
 
+def test_a_leak_without_an_id_removes_no_other_row(spark):
+    item = " ".join(f"w{i}" for i in range(40))
+    docs = spark.createDataFrame([(None, item), (None, "clean"), (None, None), (1, item), (1, "clean too")],
+                                 "doc_id long, text string")
+    benchmark = spark.createDataFrame([(9, item)], "item_id long, text string")
+    kept = decontamination.without_contaminated(docs, benchmark).collect()
+    assert {tuple(r) for r in kept} == {(None, "clean"), (None, None), (1, "clean too")}
+
+
 def test_addresses_follow_the_longest_rule_then_the_models(spark):
     urls = [f"https://w{i}.good.org/read/{i}" for i in range(150)] + [f"http://x{i}.bad.com/win/casino{i}" for i in range(150)]
     urls += ["https://good.org/read/secret/1", "HTTP://Good.ORG/a?b", "https://notgood.org/read/7", "no address", None, "",
