@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duescope.llm.common import bounded_sample, held_out, map_batches
+from duescope.llm.common import held_out, map_batches
 
 UNKNOWN = "und"
 BUCKETS = 1 << 14
@@ -134,11 +134,11 @@ class LanguageModel:
         return min(max(mixture.values()), float(sizes @ likely / sizes.sum()))
 
 
-def learn_languages(docs: DataFrame, max_docs: int = 50_000, smoothing: float = 0.5) -> LanguageModel:
-    """Fit trigram distributions to the labelled documents outside the held-out
-    fold, about ``max_docs`` of them at most, and the bounds to those in it."""
+def learn_languages(docs: DataFrame, smoothing: float = 0.5) -> LanguageModel:
+    """Fit trigram distributions to all labelled documents outside the held-out
+    fold, so that rare languages are learned too, and the bounds to those in it."""
     labelled = docs.where("lang is not null and text is not null")
-    sample = bounded_sample(labelled.where(~held_out(F.col("doc_id"))).select("doc_id", "text", "lang"), "doc_id", max_docs)
+    learned = labelled.where(~held_out(F.col("doc_id"))).select("text", "lang")
 
     def rows(batch: pa.RecordBatch) -> dict[str, list]:
         counts: dict[str, np.ndarray] = {}
@@ -148,7 +148,7 @@ def learn_languages(docs: DataFrame, max_docs: int = 50_000, smoothing: float =
                 "bucket": list(range(BUCKETS)) * len(counts),
                 "n": np.concatenate(list(counts.values())).tolist()}
 
-    counted = (map_batches(sample.select("text", "lang"), rows, "lang string, bucket int, n long").where("n > 0")
+    counted = (map_batches(learned, rows, "lang string, bucket int, n long").where("n > 0")
                .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())  # languages x buckets rows at most
     languages = sorted(counted["lang"].unique())
     table = np.full((len(languages), BUCKETS), smoothing)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from duescope.llm import decontamination, language_id, quality_classifier, url_filter
+from duescope.llm.common import held_out
 from tests.llm.conftest import invented
 
 SYLLABLES = {"aa": ["ba", "da", "ga", "la"], "oo": ["bo", "do", "go", "lo"], "ee": ["be", "de", "ge", "le"]}
@@ -48,6 +49,14 @@ def test_language_of_odd_rows(languages, odd_docs, no_docs):
     assert language_id.in_known_language(no_docs, model).collect() == []
 
 
+def test_languages_of_one_document_among_many_are_learned(spark):
+    """Made-up languages: ten have one document each among 150,000."""
+    lang = F.when(F.col("id") % 15_000 == 7, F.concat(F.lit("rare"), F.col("id"))).otherwise("common")
+    docs = spark.range(150_000).select(F.col("id").alias("doc_id"), F.lit("ba da ga").alias("text"), lang.alias("lang"))
+    rare = {r["lang"] for r in docs.where(~held_out(F.col("doc_id")) & (F.col("lang") != "common")).collect()}
+    assert len(rare) > 5 and set(language_id.learn_languages(docs).languages) == {"common", *rare}
+
+
 def test_only_texts_in_a_known_language_stay(spark, languages):
     """Made-up languages and texts, besides one Russian sentence."""
     russian = "Все люди рождаются свободными и равными в своём достоинстве и правах. "
