@@ -75,4 +75,4 @@ def map_batches(df: DataFrame, rows: Callable[[pa.RecordBatch], dict[str, list]]
 
 TYPES = {"long": pa.int64(), "int": pa.int32(), "string": pa.string(), "double": pa.float64(),
          "boolean": pa.bool_(), "binary": pa.binary(), "array<int>": pa.list_(pa.int32()),
-         "array<long>": pa.list_(pa.int64())}
+         "array<long>": pa.list_(pa.int64()), "array<binary>": pa.list_(pa.binary())}

@@ -9,8 +9,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duescope.llm import (bpe, decontamination, html_extraction, language_id, line_dedup, quality_classifier,
-                          quality_rules, simhash, url_filter, warc)
+from duescope.llm import (bpe, decontamination, html_extraction, language_id, lexical_search, line_dedup,
+                          phrases, quality_classifier, quality_rules, simhash, url_filter, warc)
 from duescope.session import scratch_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -86,3 +86,13 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The article of each page, without what stands around it."""
     pages = table(spark, folder, "pages")
     return html_extraction.extract_text(pages, html_extraction.learn_content(pages))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that come closest to each benchmark item."""
+    return lexical_search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"), k=10)
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of two or three words that hold together best, by language."""
+    return phrases.collocations(table(spark, folder, "documents"), longest=3, min_count=10, cover=50, top=2000)
