@@ -87,10 +87,9 @@ def heavy_prefixes(texts: DataFrame, share: float, longest: int) -> set[tuple[st
                     found |= level
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([lang] * len(found), pa.string()), pa.array(list(found), pa.binary()),
-                     pa.array(list(found.values()), pa.int64()), pa.array([len(words)] * len(found), pa.int64())],
-                    ["lang", "prefix", "n", "of"])
+                     pa.array(list(found.values()), pa.int64())], ["lang", "prefix", "n"])
 
-    found = texts.mapInArrow(run, "lang string, prefix binary, n long, of long")
+    found = texts.mapInArrow(run, "lang string, prefix binary, n long")
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     # at six bytes a word, half the share: languages of longer words are split no later
     rows = found.groupBy("lang", "prefix").agg(F.sum("n").alias("n")).where(F.col("n") >= share * total / 12).collect()

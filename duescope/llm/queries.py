@@ -9,8 +9,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duescope.llm import (bpe, decontamination, html_extraction, language_id, lexical_search, line_dedup,
-                          phrases, quality_classifier, quality_rules, simhash, url_filter, warc)
+from duescope.llm import (bpe, decontamination, html_extraction, jaccard_join, language_id, lexical_search,
+                          line_dedup, phrases, quality_classifier, quality_rules, simhash, url_filter, warc)
 from duescope.session import scratch_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -96,3 +96,8 @@ def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
 def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The 2,000 phrases of two or three words that hold together best, by language."""
     return phrases.collocations(table(spark, folder, "documents"), longest=3, min_count=10, cover=50, top=2000)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of documents that share nine tenths of their three-word shingles."""
+    return jaccard_join.similar_groups(table(spark, folder, "documents"), size=3, percent=90)
