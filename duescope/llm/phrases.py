@@ -34,7 +34,7 @@ PIECE_BYTES = bytes(0x0A if c in b".,;:!?\n\x0b\x0c\r" else c for c in range(256
 #: bounds the table of split words.
 GROUP_BYTES, MOST_GROUPS = 8 << 20, 1_000_000
 #: Text that a task turns into suffixes at a time.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 4 << 20
 NODES = "lang string, phrase string, words int, n long"
 
 
