@@ -55,8 +55,12 @@ HINTS = frozenset("ad ads advert advertisement advertising banner breadcrumb bre
                   "cookies copyright disqus footer gdpr login menu modal nav navbar navigation newsletter notice "
                   "notification pagination popup promo recommended related replies respond search share sharing sidebar "
                   "signup social sponsor sponsored subscribe toolbar widget".split())
+#: What else the name of such a part may hold: inside an article, only parts named by
+#: nothing but these two lists are left out. ``share-buttons`` is one, ``share-price`` none.
+LAYOUT = frozenset("area articles bar block box button buttons container content form group icons inner items link links list "
+                   "module outer panel posts row section slot stories unit wrap wrapper".split())
 ROLES = frozenset("alert banner complementary contentinfo dialog form menu menubar navigation search".split())
-ATTRIBUTE = re.compile(r"""(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 
 
 @dataclass
@@ -79,15 +83,19 @@ def _boilerplate_signs(name: str, attributes: str, inside_main: bool) -> dict[st
     if name in ("html", "body", "main") or not attributes:
         return signs
     for key, *values in ATTRIBUTE.findall(attributes):
+        key = key.lower()
+        if key == "hidden":
+            signs["hidden"] = False
+        # in an article, a section, table or list has its topic as id
+        if key not in ("class", "id", "role") or key == "id" and inside_main and name != "div":
+            continue
         for value in "".join(values).lower().split():
             parts = re.split(r"[-_]+", value)
-            if key.lower() == "role":
+            if key == "role":
                 if value in ROLES:
                     signs[value] = value == "form"
-            elif {parts[0], parts[-1]} & HINTS:
+            elif {parts[0], parts[-1]} & HINTS and not (inside_main and set(parts) - HINTS - LAYOUT):
                 signs["." + value] = not {parts[0], parts[-1]} <= HINTS
-    if re.search(r"(?:^|\s)hidden(?:\s|=|$)", attributes, re.I):
-        signs["hidden"] = False
     return signs
 
 
@@ -268,8 +276,7 @@ def learn_content(pages: DataFrame, max_pages: int = 5_000) -> ContentScores:
                 "inside": [c[1] for c in counts.values()]}
 
     kinds = (map_batches(sample.select("html"), rows, "kind string, outside long, inside long")
-             .groupBy("kind").agg(F.sum("inside").alias("i"), F.sum("outside").alias("o"))
-             .where("i + o >= 20").collect())  # one row for each tag name in use
+             .groupBy("kind").agg(F.sum("inside").alias("i"), F.sum("outside").alias("o")).collect())  # one row for each tag name in use
     return ContentScores({r["kind"]: (r["i"] + 1) / (r["i"] + r["o"] + 2) for r in kinds})
 
 

@@ -134,27 +134,35 @@ class LanguageModel:
         return min(max(mixture.values()), float(sizes @ likely / sizes.sum()))
 
 
-def learn_languages(docs: DataFrame, smoothing: float = 0.5) -> LanguageModel:
+def learn_languages(docs: DataFrame, smoothing: float = 0.5, bounds: bool = True) -> LanguageModel:
     """Fit trigram distributions to all labelled documents outside the held-out
-    fold, so that rare languages are learned too, and the bounds to those in it."""
-    labelled = docs.where("lang is not null and text is not null")
-    learned = labelled.where(~held_out(F.col("doc_id"))).select("text", "lang")
+    fold, so that rare languages are learned too. ``bounds`` adds what tells texts
+    in none of them: a fifth of these documents is scored by what the others teach."""
+    learned = docs.where("lang is not null and text is not null").where(~held_out(F.col("doc_id"))).select(
+        "text", "lang", (F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0).alias("aside"))
 
     def rows(batch: pa.RecordBatch) -> dict[str, list]:
-        counts: dict[str, np.ndarray] = {}
-        for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            counts[lang] = counts.get(lang, 0) + trigrams(text)
-        return {"lang": [k for k, v in counts.items() for _ in range(BUCKETS)],
-                "bucket": list(range(BUCKETS)) * len(counts),
-                "n": np.concatenate(list(counts.values())).tolist()}
-
-    counted = (map_batches(learned, rows, "lang string, bucket int, n long").where("n > 0")
-               .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())  # languages x buckets rows at most
-    languages = sorted(counted["lang"].unique())
-    table = np.full((len(languages), BUCKETS), smoothing)
-    table[np.searchsorted(languages, counted["lang"]) if languages else [], counted["bucket"].astype(int)] += counted["n"]
-    model = LanguageModel(languages, table / table.sum(axis=1, keepdims=True))
-    model.lowest = _lowest_scores(labelled.where(held_out(F.col("doc_id"))), model)
+        counts: dict[tuple[str, bool], np.ndarray] = {}
+        for text, *kind in zip(*(c.to_pylist() for c in batch.columns)):
+            counts[tuple(kind)] = counts.get(tuple(kind), 0) + trigrams(text)
+        used = {k: np.flatnonzero(n) for k, n in counts.items()}
+        return {"lang": [k[0] for k, at in used.items() for _ in at], "aside": [k[1] for k, at in used.items() for _ in at],
+                "bucket": [x for at in used.values() for x in at.tolist()],
+                "n": [x for k, at in used.items() for x in counts[k][at].tolist()]}
+
+    # languages x buckets rows at most, twice
+    counted = (map_batches(learned, rows, "lang string, aside boolean, bucket int, n long")
+               .groupBy("lang", "aside", "bucket").agg(F.sum("n").alias("n")).toPandas())
+
+    def fitted(part: pd.DataFrame) -> LanguageModel:
+        languages = sorted(part["lang"].unique())
+        table = np.full((len(languages), BUCKETS), smoothing)
+        np.add.at(table, (np.searchsorted(languages, part["lang"]) if languages else [], part["bucket"].astype(int)), part["n"])
+        return LanguageModel(languages, table / table.sum(axis=1, keepdims=True))
+
+    model = fitted(counted)
+    if bounds:
+        model.lowest = _lowest_scores(learned.where("aside"), fitted(counted[~counted["aside"].astype(bool)]))
     return model
 
 
@@ -195,7 +203,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def in_known_language(docs: DataFrame, model: LanguageModel, min_share: float = 0.3) -> DataFrame:
     """The rows of ``docs`` of which one known language makes up ``min_share``
     or more. Texts in two or three languages stay; texts without words go, and
-    so do texts in a language that is not known or in none."""
+    so do texts in a language that is not known or in none. A model without
+    languages can't tell any of that, so all rows stay."""
+    if not model.languages:
+        return docs
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def known(texts: pd.Series) -> pd.Series:

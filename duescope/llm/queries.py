@@ -79,7 +79,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The main language of each document and its share of the text."""
     docs = table(spark, folder, "documents")
-    return language_id.identify_languages(docs, language_id.learn_languages(docs))
+    return language_id.identify_languages(docs, language_id.learn_languages(docs, bounds=False))
 
 
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
