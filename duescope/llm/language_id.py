@@ -137,9 +137,9 @@ class LanguageModel:
 def learn_languages(docs: DataFrame, smoothing: float = 0.5, bounds: bool = True) -> LanguageModel:
     """Fit trigram distributions to all labelled documents outside the held-out
     fold, so that rare languages are learned too. ``bounds`` adds what tells texts
-    in none of them: a fifth of these documents is scored by what the others teach."""
+    in none of them: half of these documents is scored by what the others teach."""
     learned = docs.where("lang is not null and text is not null").where(~held_out(F.col("doc_id"))).select(
-        "text", "lang", (F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0).alias("aside"))
+        "text", "lang", (F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0).alias("aside"))
 
     def rows(batch: pa.RecordBatch) -> dict[str, list]:
         counts: dict[tuple[str, bool], np.ndarray] = {}

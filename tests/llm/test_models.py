@@ -1,7 +1,9 @@
 """Held-out accuracy of the trained operators, benchmark leaks, and addresses."""
 
 import random
+import time
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,6 +46,7 @@ def test_language_of_odd_rows(languages, odd_docs, no_docs):
     assert len(found) == 15 and all(found[i]["lang_pred"] == "und" for i in (0, 1, 2, 13))
     assert all(0 <= r["score"] <= 1 for r in found.values())
     untaught = language_id.learn_languages(no_docs)
+    assert language_id.in_known_language(odd_docs, untaught).count() == odd_docs.count()  # nothing tells them apart
     assert {r["lang_pred"] for r in language_id.identify_languages(odd_docs, untaught).collect()} == {"und"}
     assert language_id.in_known_language(odd_docs, model).where("text is null or trim(text) = ''").count() == 0
     assert language_id.in_known_language(no_docs, model).collect() == []
@@ -96,8 +99,8 @@ def test_tiles_are_the_longest_matches_without_overlap():
     for seed in range(60):
         pick = random.Random(seed)
         a, b = ([pick.choice("xyz") for _ in range(n)] for n in (40, 25))
-        seeds = [(i, j) for i in range(38) for j in range(23) if a[i:i + 3] == b[j:j + 3]]
-        tiles = decontamination.tile(seeds, 3)
+        in_a, in_b = (decontamination.window_hashes(" ".join(x).encode(), 3) for x in (a, b))
+        tiles = decontamination.tile(np.arange(38), in_a, in_b, 3)
         assert all(a[d:d + n] == b[i:i + n] for d, i, n in tiles)
         for side in (0, 1):
             taken = [t[side] + k for t in tiles for k in range(t[2])]
@@ -123,6 +126,17 @@ def test_leaks_whole_reordered_and_partial(spark, odd_docs, no_docs):
     assert decontamination.contaminated(docs, benchmark.where("false")).collect() == []
 
 
+def test_a_text_that_repeats_itself_is_tiled_like_any_other(spark):
+    """Made-up texts: every window of the first one equals every window of the first item."""
+    docs = spark.createDataFrame([(1, "ba " * 100_000), (2, "ba " * 150 + "do"), (3, "Short, item"), (4, "a short item"), (5, "do")],
+                                 "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "ba " * 200), (2, "short item"), (3, "item")], "item_id long, text string")
+    began = time.time()
+    found = decontamination.contaminated(docs, benchmark).collect()
+    assert {(r["doc_id"], r["item_id"], r["n_tiles"], r["coverage"]) for r in found} == {(1, 1, 1, 1.0), (3, 2, 1, 1.0)}
+    assert time.time() - began < 60
+
+
 def test_a_leak_without_an_id_removes_no_other_row(spark):
     item = " ".join(f"w{i}" for i in range(40))
     docs = spark.createDataFrame([(None, item), (None, "clean"), (None, None), (1, item), (1, "clean too")],

@@ -114,3 +114,16 @@ def test_every_page_gets_a_row(spark, scores):
     rows = html_extraction.extract_text(pages, scores).collect()
     assert sorted(r["n_chars"] for r in rows) == [0, 0, 399_999]
     assert html_extraction.extract_text(pages.where("false"), scores).collect() == []
+
+
+SECTIONED = "<html><body><nav>menu here</nav><article><h1>Title</h1><p>" + "some words of text " * 20 + "</p>{}</article></body></html>"
+
+
+@pytest.mark.parametrize("part, kept", [
+    ("<section id='related-work'>", True), ("<section id='cookies'>", True), ("<div class='share-price'>", True),
+    ("<section class='search-algorithms'>", True), ("<table class='menu-prices'>", True), ("<section title='A hidden gem'>", True),
+    ("<div class='flex hidden lg:block'>", True), ("<div class='share-buttons'>", False), ("<div id=comments>", False),
+    ("<aside>", False), ("<div hidden>", False)])
+def test_parts_of_an_article_are_judged_by_what_they_are_for(part, kept):
+    page = SECTIONED.format(f"{part}<p>this part</p></{part[1:].split()[0].strip('>')}>")
+    assert ("this part" in html_extraction.main_text(page, html_extraction.ContentScores())) == kept
