@@ -196,6 +196,16 @@ def call_audit_sample(calls: DataFrame, k: int = 20, seed: int = 7) -> DataFrame
 
 
 # --------------------------------------------------------------------------- dialing hour
+def answers_by_hour(calls: DataFrame) -> tuple[DataFrame, dict[int, float]]:
+    """Attempts ``a`` and answers ``s`` of each customer and hour of day, and the
+    overall answer rate of each hour."""
+    c = (calls.where(F.col("customer_id").isNotNull() & F.col("start_ts").isNotNull())
+         .withColumn("hour", F.hour("start_ts").cast("int")))
+    per_ch = c.groupBy("customer_id", "hour").agg(F.count(F.lit(1)).alias("a"), F.count_if("answered").alias("s"))
+    hours = per_ch.groupBy("hour").agg((F.sum("s") / F.sum("a")).alias("r")).collect()
+    return per_ch, {r["hour"]: float(r["r"]) for r in hours}
+
+
 def best_hour_to_call(calls: DataFrame, prior_weight: float = 5.0) -> DataFrame:
     """Each customer's dialing hour with the best smoothed answer rate.
 
@@ -204,11 +214,7 @@ def best_hour_to_call(calls: DataFrame, prior_weight: float = 5.0) -> DataFrame:
     called score r(h), so the best of them is the first hour of the global
     ranking that the customer has no calls in; the ranking has at most 24
     entries and is passed to the executors as a literal array."""
-    c = (calls.where(F.col("customer_id").isNotNull() & F.col("start_ts").isNotNull())
-         .withColumn("hour", F.hour("start_ts").cast("int")))
-    per_ch = c.groupBy("customer_id", "hour").agg(F.count(F.lit(1)).alias("a"), F.count_if("answered").alias("s"))
-    hours = (per_ch.groupBy("hour").agg((F.sum("s") / F.sum("a")).alias("r")).collect())
-    rate = {r["hour"]: float(r["r"]) for r in hours}
+    per_ch, rate = answers_by_hour(calls)
     ranked = sorted(rate, key=lambda h: (-rate[h], h))
     rate_map = F.create_map(*[x for h in sorted(rate) for x in (F.lit(h), F.lit(rate[h]))])
     w = prior_weight
