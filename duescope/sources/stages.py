@@ -37,11 +37,17 @@ def write_stage(df: DataFrame, stage_dir: str, name: str) -> None:
     df.write.parquet(new_version(df.sparkSession, stage_dir, name))
 
 
-def read_stage(spark: SparkSession, stage_dir: str, name: str) -> DataFrame | None:
-    """The newest complete version of a stage, or None."""
+def complete_versions(spark: SparkSession, stage_dir: str, name: str) -> list[str]:
+    """The folders of the complete versions of a stage, newest first."""
     folder = f"{stage_dir.rstrip('/')}/{name}"
     complete = [version for version, done in _versions(spark, folder).items() if done]
-    return spark.read.parquet(f"{folder}/{VERSION}{max(complete)}") if complete else None
+    return [f"{folder}/{VERSION}{version}" for version in sorted(complete, reverse=True)]
+
+
+def read_stage(spark: SparkSession, stage_dir: str, name: str) -> DataFrame | None:
+    """The newest complete version of a stage, or None."""
+    complete = complete_versions(spark, stage_dir, name)
+    return spark.read.parquet(complete[0]) if complete else None
 
 
 def optional_stage(spark: SparkSession, stage_dir: str, name: str,
