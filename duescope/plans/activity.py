@@ -12,10 +12,11 @@ from duescope.functions.dates import as_date, day_start, lit_date, lit_ts, month
 from duescope.functions.keys import int_key, normalize_key
 from duescope.functions.text import lower_label
 from duescope.operators.filters import before_day_end
-from duescope.operators.sequence import running_sum
+from duescope.operators.running import sums_before
 from duescope.plans import duckdb_sql as Q
 from duescope.plans.normalize import allocation_keys, label_comments, normalize_calls, normalize_payments
 from duescope.plans.reports import DEFAULT_AS_OF
+from duescope.session import scratch_path
 from duescope.sources.tables import TableFolder
 
 TIMELINE_COLUMNS = ("customer_id", "event_ts", "channel", "detail")
@@ -191,26 +192,17 @@ def ticket_source_monthly(tickets: DataFrame) -> DataFrame:
 
 def repeat_ticket_customers(tickets: DataFrame, span_days: int = 30, min_tickets: int = 3) -> DataFrame:
     """Customers with ``min_tickets`` or more tickets in some [t, t + span)
-    window, with the busiest window. Each ticket's window count is
-    N(< t + span) - N(< t), read off one sorted running count over the
-    tickets and both window edges, which stays balanced for busy customers."""
+    window, with the busiest window. A window's count is the number of tickets
+    before its end less that before its start."""
     t = tickets.where(F.col("user_id").isNotNull() & F.col("create_date").isNotNull()).select(
-        "id", "user_id", "create_date")
-    edge = F.col("create_date") + F.expr(f"INTERVAL {span_days} DAYS")
-    points = (t.select("user_id", F.col("create_date").alias("ts"), F.lit(1).alias("is_ticket"),
-                       F.lit(None).cast("bigint").alias("qid"), F.lit(None).cast("int").alias("side"))
-              .unionByName(t.select("user_id", F.col("create_date").alias("ts"), F.lit(0).alias("is_ticket"),
-                                    F.col("id").alias("qid"), F.lit(0).alias("side")))
-              .unionByName(t.select("user_id", edge.alias("ts"), F.lit(0).alias("is_ticket"),
-                                    F.col("id").alias("qid"), F.lit(1).alias("side"))))
-    # at equal times, window edges come before tickets (strictly-before counts)
-    scanned = running_sum(points, ["user_id"], ["ts", "is_ticket", "qid", "side"], ["is_ticket"])
-    q = scanned.where(F.col("is_ticket") == 0).groupBy("qid").agg(
-        F.first("user_id").alias("user_id"),
-        F.sum(F.when(F.col("side") == 1, F.col("sum_is_ticket"))).alias("n_end"),
-        F.sum(F.when(F.col("side") == 0, F.col("sum_is_ticket"))).alias("n_start"))
-    spans = q.join(t.select(F.col("id").alias("qid"), "create_date"), "qid").select(
-        "user_id", "create_date", (F.col("n_end") - F.col("n_start")).alias("n"))
+        "user_id", "create_date", F.lit(1).alias("tickets"))
+    ends = t.select("user_id", (F.col("create_date") + F.expr(f"INTERVAL {span_days} DAYS")).alias("at"), F.lit(0).alias("tickets"),
+                    F.col("create_date").alias("of"))
+    points = t.select("user_id", F.col("create_date").alias("at"), "tickets", F.lit(None).cast(ends.schema["of"].dataType).alias("of")).union(ends)
+    counted = sums_before(points, "user_id", "at", ["tickets"]).groupBy("user_id", F.coalesce("of", "at").alias("create_date")).agg(
+        F.max(F.when(F.col("of").isNotNull(), F.col("before_tickets"))).alias("end"),
+        F.max(F.when(F.col("of").isNull(), F.col("before_tickets"))).alias("start"))
+    spans = counted.select("user_id", "create_date", (F.col("end") - F.col("start")).alias("n"))
     best = spans.groupBy("user_id").agg(
         F.max("n").alias("max_in_30d"),
         F.min_by("create_date", F.struct(-F.col("n"), F.col("create_date"))).alias("window_start"))
@@ -306,10 +298,10 @@ def timeline_from_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_customer_activity_timeline(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
-    tl = timeline_from_folder(spark, folder)
-    if out_path:
-        write_timeline(tl, out_path)
-    return tl
+    """Store the timeline in ``out_path`` (default: a new folder) and return it."""
+    out_path = out_path or scratch_path(spark, "timeline")
+    write_timeline(timeline_from_folder(spark, folder), out_path)
+    return spark.read.parquet(out_path).select(*TIMELINE_COLUMNS)
 
 
 def run_last_touch_per_customer(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:

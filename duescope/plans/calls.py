@@ -147,14 +147,14 @@ def shared_phone_numbers(calls: DataFrame) -> DataFrame:
 
 
 # --------------------------------------------------------------------------- sketches and samples
-def approx_distinct_callers(calls: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct customers per campaign and day from a HyperLogLog++ sketch:
-    bounded memory per group and mergeable across partitions."""
+def approx_distinct_callers(calls: DataFrame, lg_size: int = 14) -> DataFrame:
+    """Distinct customers per campaign and day from a sketch of ``2^lg_size`` slots,
+    exact for small groups: bounded memory, mergeable across partitions."""
     c = calls.where(F.col("start_ts").isNotNull())
     out = c.groupBy("campaign", "call_day").agg(
-        F.count(F.lit(1)).alias("attempts"), F.approx_count_distinct("customer_id", rsd).alias("est"))
+        F.count(F.lit(1)).alias("attempts"), F.hll_sketch_agg("customer_id", F.lit(lg_size)).alias("sketch"))
     return out.select("campaign", "call_day", "attempts",
-                      F.least(F.col("est"), F.col("attempts")).cast("double").alias("customers_est"))
+                      F.hll_sketch_estimate("sketch").cast("double").alias("customers_est"))
 
 
 def approx_talk_time_quantiles(calls: DataFrame, accuracy: int = 10_000) -> DataFrame:

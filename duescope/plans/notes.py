@@ -8,21 +8,19 @@ from pyspark.sql import functions as F
 
 from duescope.functions.dates import as_date, day_start, lit_ts
 from duescope.operators.aggregates import latest_value
-from duescope.operators.sequence import previous_in_group
+from duescope.operators.running import consecutive_pairs
 from duescope.plans import duckdb_sql as Q
 from duescope.plans.normalize import allocation_keys, label_comments
 from duescope.plans.reports import DEFAULT_AS_OF
 from duescope.sources.tables import TableFolder
 
+
 def disposition_transitions(labeled: DataFrame) -> DataFrame:
     """Counts of consecutive outcome pairs per customer (ordered by note time,
-    then id). The previous note is found with a sorted scan that splits even
-    a very busy customer across tasks."""
+    then id)."""
     c = labeled.where(F.col("customer_id").isNotNull() & F.col("comment_date").isNotNull())
-    pairs = previous_in_group(c.select("customer_id", "comment_date", "id", "candidate"),
-                              ["customer_id"], ["comment_date", "id"], ["candidate"])
-    pairs = pairs.where(F.col("__has_prev"))
-    return (pairs.groupBy(F.col("prev_candidate").alias("from_label"), F.col("candidate").alias("to_label"))
+    pairs = consecutive_pairs(c, "customer_id", "comment_date", "id", "candidate")
+    return (pairs.groupBy(F.col("previous").alias("from_label"), F.col("next").alias("to_label"))
             .agg(F.count(F.lit(1)).alias("transitions"), F.count_distinct("customer_id").alias("customers")))
 
 

@@ -80,13 +80,25 @@ def _date_styles(z: zipfile.ZipFile) -> set[int]:
 
 
 def _date_text(serial: str, first: datetime) -> str:
-    """A day number as ``yyyy-MM-dd``, with the time of day if there is one."""
-    when = first + timedelta(seconds=round(float(serial) * 86400))
+    """A day number as ``yyyy-MM-dd``, with the time of day if there is one. What
+    is no day stays as it is."""
+    try:
+        when = first + timedelta(seconds=round(float(serial) * 86400))
+    except (ValueError, OverflowError):
+        return serial
     return when.strftime("%Y-%m-%d" if when.time() == time() else "%Y-%m-%d %H:%M:%S")
 
 
 def read_rows(data: bytes) -> list[list[str | None]]:
-    """All rows of the first sheet as cell text (None for empty cells)."""
+    """All rows of the first sheet as cell text (None for empty cells). Any damage
+    to the workbook is a ``WorkbookError``."""
+    try:
+        return _read_rows(data)
+    except (IndexError, TypeError, ValueError, OverflowError, NotImplementedError, RuntimeError) as e:
+        raise WorkbookError(str(e)) from e
+
+
+def _read_rows(data: bytes) -> list[list[str | None]]:
     try:
         z = zipfile.ZipFile(io.BytesIO(data))
         sheet = ET.fromstring(z.read(_first_sheet_path(z)))

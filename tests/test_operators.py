@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import Window
@@ -12,7 +13,7 @@ from duescope.functions.keys import normalize_key
 from duescope.functions.labels import priority_rank
 from duescope.functions.text import parse_amount
 from duescope.operators.conform import find_key_header, payment_names, standard_names
-from duescope.operators.sequence import previous_in_group, running_sum
+from duescope.operators.running import consecutive_pairs, sums_before
 from duescope.plans.notes import absorption_probabilities
 from duescope.sources.drops import read_ivr_drop, read_payment_drop
 from duescope.sources.excel import read_rows, write_workbook
@@ -67,24 +68,26 @@ def test_header_rules():
     assert standard_names(["customerid", "CustomerID", "STARTDATE"])[:3] == ["customerid", "CustomerID", "startDate"]
 
 
-def _brute_previous(df, keys, order, col):
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("p", F.lag(col).over(w)).withColumn("h", F.row_number().over(w) > 1)
-
-
-def test_sorted_scans_match_windows(spark):
-    # one hot key with most rows, small keys, null values and equal times
-    rows = [("hot", i // 3, i, None if i % 7 == 0 else i) for i in range(3000)]
-    rows += [(f"k{j}", j % 5, 10_000 + j, j if j % 2 else None) for j in range(200)]
-    df = spark.createDataFrame(rows, "g string, t int, id int, v int")
-    prev = previous_in_group(df, ["g"], ["t", "id"], ["v"], num_partitions=7).collect()
-    brute = _brute_previous(df, ["g"], ["t", "id"], "v").collect()
-    exp = {r["id"]: (r["p"], r["h"]) for r in brute}
-    assert {r["id"]: (r["prev_v"], r["__has_prev"]) for r in prev} == exp
-    w = Window.partitionBy("g").orderBy("t", "id").rowsBetween(Window.unboundedPreceding, 0)
-    sums = {r["id"]: r["s"] for r in df.withColumn("s", F.sum(F.coalesce("v", F.lit(0))).over(w)).collect()}
-    got = {r["id"]: r["sum_v"] for r in running_sum(df, ["g"], ["t", "id"], ["v"], num_partitions=7).collect()}
-    assert got == sums
+def test_sums_and_pairs_along_a_history(spark):
+    """One key has most rows, on few days; there are equal times, large ids and nulls."""
+    start, big = dt.datetime(2025, 3, 1), 1 << 53
+    rows = [("hot", start + dt.timedelta(minutes=7 * (i // 3), microseconds=i // 3 % 2), big + i, None if i % 7 == 0 else i) for i in range(3000)]
+    rows += [(f"k{j % 50}", start + dt.timedelta(days=j % 5), j, j if j % 2 else None) for j in range(200)]
+    df = spark.createDataFrame(rows, "g string, t timestamp_ntz, id long, v long").repartition(5)
+    sums = {r["id"]: r["before_v"] for r in sums_before(df, "g", "t", ["v"]).collect()}
+    whole = Window.partitionBy("g").orderBy("t", "id")
+    pairs = df.select("g", F.lag("v").over(whole).alias("p"), "v", F.row_number().over(whole).alias("n")).where("n > 1")
+    found = Counter(tuple(r) for r in consecutive_pairs(df, "g", "t", "id", "v").collect())
+    assert found == Counter(tuple(r)[:3] for r in pairs.collect())
+    by_key = defaultdict(list)
+    for g, t, id_, v in rows:
+        by_key[g].append((t, id_, v or 0))
+    for history in by_key.values():
+        history.sort()
+        total, same = 0, 0
+        for (t, id_, v), last in zip(history, [(None,), *history]):
+            total, same = (total + same, v) if t != last[0] else (total, same + v)
+            assert sums[id_] == total
 
 
 def test_workbook_round_trip():

@@ -3,17 +3,21 @@ or missing campaigns could bend."""
 
 import datetime as dt
 import io
+import re
 import zipfile
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from duescope.functions.dates import parse_timestamp
-from duescope.operators.sequence import previous_in_group
 from duescope.plans import calls, models
+from duescope.plans.normalize import normalize_calls
 from duescope.sources.drops import read_drop, read_payment_drop
-from duescope.sources.excel import read_rows, write_workbook
+from duescope.sources.excel import _date_text, read_rows, write_workbook
+from duescope.sources.tables import TableFolder
+from tests.conftest import sf_dir
 
 
 def test_csv_with_a_wide_character_anywhere(spark, scratch):
@@ -61,12 +65,43 @@ def test_seconds_end_at_59(spark, text, valid):
     assert (spark.range(1).select(parse_timestamp(F.lit(text))).first()[0] is not None) == valid
 
 
-def test_large_ids_pass_the_sorted_scan_unrounded(spark):
-    big = (1 << 53) + 1
-    rows = [("a", 1, big), ("a", 2, None), ("a", 3, big + 2), ("b", 1, None)]
-    found = previous_in_group(spark.createDataFrame(rows, "k string, at long, id long"), ["k"], ["at"], ["id"])
-    assert sorted((r["k"], r["at"], r["id"], r["prev_id"]) for r in found.where("k = 'a'").collect()) == [
-        ("a", 1, big, None), ("a", 2, None, big), ("a", 3, big + 2, None)]
+@pytest.mark.parametrize("cell, text", [("5000000", "5000000"), ("-9e99", "-9e99"), ("nan", "nan"), ("soon", "soon")])
+def test_a_date_cell_that_is_no_date_stays_text(cell, text):
+    assert _date_text(cell, dt.datetime(1899, 12, 30)) == text
+
+
+def test_a_damaged_workbook_is_rejected_alone(spark, tmp_path):
+    """The made-up second workbook points at a shared text that it doesn't have."""
+    good = write_workbook(["customer_id", "amt_payment", "create_date"], [["7", "5", "2025-03-01"]])
+    (tmp_path / "a.xlsx").write_bytes(good)
+    out = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(good)) as plain, zipfile.ZipFile(out, "w") as z:
+        for name in plain.namelist():
+            text = plain.read(name).decode()
+            z.writestr(name, re.sub(r'<c r="A2".*?</c>', '<c r="A2" t="s"><v>99999</v></c>', text))
+    (tmp_path / "b.xlsx").write_bytes(out.getvalue())
+    found = read_payment_drop(spark, str(tmp_path))
+    assert [r["customer_id"] for r in found.rows.collect()] == ["7"]
+    assert [(r["file_name"], r["reason"]) for r in found.rejects.collect()] == [("b.xlsx", "unreadable")]
+
+
+def test_distinct_callers_are_exact_in_small_groups(spark):
+    table = normalize_calls(TableFolder(spark, sf_dir("odd")).ivr_calls).where("start_ts is not null").cache()
+    exact = {(r[0], r[1]): r[2] for r in table.groupBy("campaign", "call_day").agg(F.count_distinct("customer_id")).collect()}
+    for r in calls.approx_distinct_callers(table).collect():
+        assert abs(r["customers_est"] - exact[r["campaign"], r["call_day"]]) <= 0.05 * exact[r["campaign"], r["call_day"]]
+
+
+def test_only_what_came_before_a_promise_counts(spark):
+    """Made-up promises of one day: the one of 15:00 has the larger id, but the smaller one is later."""
+    at = [dt.datetime(2025, 2, 3, 15), dt.datetime(2025, 2, 3, 9), dt.datetime(2025, 2, 4, 9)]
+    notes = spark.createDataFrame([(i, 7, t, dt.datetime(2025, 2, 9)) for i, t in enumerate(at)],
+                                  "id long, customer_id long, create_date timestamp_ntz, ptp_date timestamp_ntz")
+    paid = spark.createDataFrame([("7", dt.date(2025, 2, 3), Decimal(5), None)],
+                                 "customer_id string, latest_date date, amount decimal(18,2), presentation_status string")
+    labels = spark.createDataFrame([(i, 3) for i in range(3)], "id long, priority_rank int")
+    found = {r["id"]: (r["prior_promises"], r["prior_payments"]) for r in models.promise_features(notes, labels, paid).collect()}
+    assert found == {0: (1, 0), 1: (0, 0), 2: (2, 1)}
 
 
 def test_equal_calls_are_drawn_apart(spark):
