@@ -81,6 +81,11 @@ def lit_ts(t: _dt.datetime) -> Column:
     return F.lit(t).cast("timestamp_ntz")
 
 
+def month_days(as_of: str | _dt.date) -> Column:
+    """The days of ``as_of``'s month up to it, as an array."""
+    return F.sequence(lit_date(month_start(as_of)), lit_date(as_of))
+
+
 def month_gap(a: str | Column, b: str | Column) -> Column:
     """Absolute number of calendar-month boundaries between two dates; days
     are ignored (31 Jan to 1 Mar is 2). Null when either is null."""

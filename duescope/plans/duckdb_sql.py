@@ -8,6 +8,8 @@ each statement states them the same way.
 
 from __future__ import annotations
 
+from duescope.functions.labels import OUTCOME_PRIORITY
+
 # White space at the ends of a cell: ASCII controls, Unicode separators and
 # the information separators (Python's str.isspace set).
 WS = r"[\s\x{0B}\p{Z}\x{1C}-\x{1F}\x{85}]"
@@ -93,11 +95,7 @@ SELECT {key('CustomerID')} AS customer_id, {mobile('mobileNumber')} AS mobile,
 FROM ivr_calls"""
 
 # Labelled agent notes.
-PRIORITY_LIST = ("['Paid', 'Part Payment Collected', 'Paid on call waiver pending', 'PTP', 'Future PTP', "
-                 "'Customer seeking Waiver', 'Dispute', 'Call Back', 'RTP', 'Stop Calling', "
-                 "'Dialer Not Connected Calls', 'Language Barrier', 'Not Right Party', 'Phone Not Picked', "
-                 "'Call Drop', 'Home Address', 'Mode of Tracing', 'Reference 1', 'Reference 2', "
-                 "'Not Contactable']")
+PRIORITY_LIST = f"[{', '.join(repr(label) for label in OUTCOME_PRIORITY)}]"
 
 COMMENTS_LABELED = f"""
 SELECT id, customer_id, comment_date, disposition, sub_disposition, sub_disposition2, candidate,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from duescope.functions.dates import as_date, lit_date, month_gap, month_start, recency_bucket, week_monday
+from duescope.functions.dates import as_date, lit_date, month_days, month_gap, month_start, recency_bucket, week_monday
 from duescope.functions.keys import int_key, normalize_key
 from duescope.functions.text import parse_amount, strip_ws, upper_label
 from duescope.operators.aggregates import latest_value
@@ -113,7 +113,7 @@ def mtd_collections_running(spark: SparkSession, payments: DataFrame, as_of=DEFA
     daily = (payments.where(day.between(lit_date(start), lit_date(end)))
              .groupBy(day.alias("day"))
              .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("amt")))
-    cal = spark.range(1).select(F.explode(F.sequence(lit_date(start), lit_date(end))).alias("day"))
+    cal = spark.range(1).select(F.explode(month_days(as_of)).alias("day"))
     out = cal.join(F.broadcast(daily), "day", "left").select(
         "day", F.coalesce("payments", F.lit(0)).cast("bigint").alias("payments"),
         F.coalesce("amt", F.lit(0)).cast("decimal(28,2)").alias("day_amount"))

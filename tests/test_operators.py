@@ -65,6 +65,8 @@ def test_header_rules():
     assert find_key_header(["Customer No"]) is None
     names = payment_names(["YEAR(create_date)", "Create_Date", "AMT_PAYMENT", "customer_id", "Month_Name"])
     assert names == ["year", "create_date", "amt_payment", "customer_id", "month_name"]
+    assert payment_names(["Year (op.create_date)", "paid create_date", "DATE( received_date )", "monthname(create_date)", "note"]) == [
+        "year", "create_date", "received_date", "month_name", "note"]
     assert standard_names(["customerid", "CustomerID", "STARTDATE"])[:3] == ["customerid", "CustomerID", "startDate"]
 
 
