@@ -1,8 +1,8 @@
 """Web archives: pages written as WARC files, and read back.
 
-Records are sorted by page and cut into shards, equal ranges of page numbers;
-each shard is one or more files, a new one begun where the compressed size would
-pass the limit. Every record's
+Records are sorted by page and cut into shards of about equal size, whatever the
+page numbers are; each shard is one or more files, a new one begun where the
+compressed size would pass the limit. Every record's
 headers and digests are made anew from its payload. The same pages give the
 same files, byte for byte, in every run and every attempt of a task.
 
@@ -28,21 +28,27 @@ from collections.abc import Iterator
 from gzip import GzipFile
 from hashlib import sha256
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from duescope.llm.common import TYPES
+from duescope.llm.common import TYPES, stored
 
 REVISIT_BYTES = 100
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
+def _whole_address(spark: SparkSession, folder: str) -> str:
+    """``folder`` with its scheme, as Spark reads it: a plain path may lie in HDFS."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def _store(folder: str) -> tuple[fs.FileSystem, str]:
     """The file system and path of a folder that all executors share."""
-    if "://" not in folder and not folder.startswith("file:"):
-        return fs.LocalFileSystem(), folder
     return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", re.sub("^file:/+", "file:///", folder)))
 
 
@@ -107,6 +113,23 @@ class _Shard:
             self.out, self.count = None, self.count + 1
 
 
+def shard_edges(known: DataFrame, shard_bytes: int) -> list[int]:
+    """The first page number of each shard: a new one begins with every ``shard_bytes`` of
+    payloads in the order of the pages. The edges don't depend on how Spark cuts that order."""
+    size = known.where("page_id is not null").groupBy("page_id").agg(F.sum("bytes").alias("bytes"))
+    in_order = stored(size.repartitionByRange("page_id").withColumn("part", F.spark_partition_id()), "page-sizes")
+    before, total = {}, 0
+    for part, size_of_part in in_order.groupBy("part").agg(F.sum("bytes")).orderBy("part").collect():  # one row a task
+        before[part], total = total, total + size_of_part
+    if not before:
+        return [0]
+    offset = F.element_at(F.create_map(*[F.lit(x) for item in before.items() for x in item]), F.col("part"))
+    running = F.sum("bytes").over(Window.partitionBy("part").orderBy("page_id")) - F.col("bytes")
+    shard = F.floor((offset + running) / shard_bytes)
+    return [r[0] for r in in_order.select(shard.alias("shard"), "page_id").groupBy("shard").agg(F.min("page_id").alias("first"))
+            .select("first").orderBy("first").collect()]  # one number a shard
+
+
 def write_warc(pages: DataFrame, folder: str, file_bytes: int = 1 << 30, shard_bytes: int = 64 << 20,
                date: str = "2025-01-01T00:00:00Z") -> DataFrame:
     """Write ``page_id``, ``url`` and ``html`` to WARC files in ``folder``, a new
@@ -115,21 +138,22 @@ def write_warc(pages: DataFrame, folder: str, file_bytes: int = 1 << 30, shard_b
     ``file_bytes`` bounds a file's compressed size, ``shard_bytes`` is about
     what one task writes, and ``date`` stands in all records.
     """
+    folder = _whole_address(pages.sparkSession, folder)
     payload = F.coalesce("html", F.lit("")).cast("binary")
     known = pages.select("page_id", F.sha2(payload, 256).alias("digest"), F.length(payload).alias("bytes"))
     firsts = (known.where(F.col("bytes") >= REVISIT_BYTES).groupBy("digest")
               .agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n"))
     copies = known.join(firsts, "digest").where("page_id >= refers_to").select("page_id", "digest", "refers_to").distinct()
-    low, high, total = known.agg(F.min("page_id"), F.max("page_id"), F.sum("bytes")).first()
-    low, shards = low or 0, (total or 0) // shard_bytes + 1
-    shard = F.coalesce(F.floor((F.col("page_id") - low) / (((high or 0) - low) // shards + 1)), F.lit(0))
+    edges = np.array(shard_edges(known, shard_bytes))
+    shard = F.pandas_udf(lambda ids: pd.Series(np.maximum(np.searchsorted(edges, ids, side="right") - 1, 0)), "long")(
+        F.coalesce("page_id", F.lit(int(edges[0]))))
     # Which pages are copies travels in rows of their own, sorted to just before
     # the pages: joining it to the pages would move all payloads once more.
     rows = pages.select("page_id", F.sha2(payload, 256).alias("digest"), "url", payload.alias("payload"),
                         F.lit(None).cast("long").alias("refers_to")).unionByName(copies, allowMissingColumns=True)
     dealt = (rows.select(shard.alias("shard"), "page_id", "digest", F.col("payload").isNotNull().alias("is_page"),
                          "url", "payload", "refers_to")
-             .repartitionByRange(int(shards), "shard")
+             .repartitionById(len(edges), F.col("shard").cast("int"))
              .sortWithinPartitions("shard", "page_id", "digest", "is_page", "url"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,6 +227,8 @@ def read_warc(spark: SparkSession, folder: str, with_payload: bool = True) -> Da
                 "payload_bytes": int(re.search(rb"Content-Length: (\d+)", http)[1]), "payload_digest": digest,
                 "payload": payload if whole and with_payload else None}
 
+    folder = _whole_address(spark, folder)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = _store(folder)
         fields = pa.schema([(n, TYPES[t]) for n, t in (part.split() for part in schema.split(", "))])

@@ -51,6 +51,16 @@ def test_archive_round_trip_is_deterministic(spark, scratch):
     assert warc.write_warc(pages.where("false"), empty).collect() == [] == warc.read_warc(spark, empty).collect()
 
 
+def test_shards_are_even_whatever_the_page_numbers(spark, scratch):
+    """Made-up pages numbered like hashes, or in a row with one outlier; the folder has no scheme."""
+    ids = {"hashes": [(i * 0x9E3779B97F4A7C15) % (1 << 64) - (1 << 63) for i in range(400)], "outlier": [*range(399), 10 ** 15]}
+    for name, numbers in ids.items():
+        pages = spark.createDataFrame([(i, "u", f"{i} " + "x" * 1_000) for i in numbers], "page_id long, url string, html string")
+        files = warc.write_warc(pages, f"{scratch}/{name}", shard_bytes=50_000).collect()
+        assert len(files) == 9 and max(f["records"] for f in files) <= 50
+        assert sorted(r["page_id"] for r in warc.read_warc(spark, f"{scratch}/{name}").collect()) == sorted(numbers)
+
+
 ARTICLE = "<article><h1>A &amp; B</h1><p>First <b>bold</b>ly put.<br>Next\n line<p>{}</article>"
 AROUND = ("<html><head><title>T</title><style>p{{}}</style></head><body class='has-sidebar'><header><h1>Site</h1></header>"
           "<nav><ul><li><a href='/'>Home</a><li>About</ul></nav><div class='cookie-notice'>We use cookies here</div>{}"
