@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duescope.functions.dates import as_date, day_start, lit_ts
-from duescope.plans.models import PAY_FEATURES, paid_within, payment_features_at
+from duescope.plans.models import PAY_FEATURES, daily_activity, paid_within, payment_features_at
 from duescope.plans.normalize import allocation_keys, label_comments, normalize_calls, normalize_payments
 from duescope.plans.payments import is_bounced
 from duescope.plans.reports import DEFAULT_AS_OF
@@ -89,8 +89,9 @@ def campaign_uplift(allocation: DataFrame, payments: DataFrame, logins: DataFram
     those. Customers are compared by what was known of them before the calls."""
     last = as_date(as_of) - _dt.timedelta(horizon)
     first = last - _dt.timedelta(call_days - 1)
-    before = payment_features_at(allocation, payments, logins, calls, labeled, first - _dt.timedelta(1), horizon)
-    paid = paid_within(allocation, payments.where(~is_bounced()), last, horizon)
+    before = payment_features_at(allocation, daily_activity(payments, logins, calls, labeled), first - _dt.timedelta(1), horizon)
+    received = payments.where((F.col("amount") > 0) & ~is_bounced()).select("customer_id", F.col("latest_date").alias("day"))
+    paid = paid_within(allocation, received, last, horizon)
     customers = before.join(paid, "customer_id").join(campaign_of_answers(calls, first, last), "customer_id", "left")
     return treatment_effects(customers, PAY_FEATURES)
 
