@@ -14,6 +14,7 @@ from duescope.functions.text import lower_label
 from duescope.operators.filters import before_day_end
 from duescope.operators.running import sums_before
 from duescope.plans import duckdb_sql as Q
+from duescope.plans.daily import APP_LOGIN_REPORT_SQL, COMMENTS_REPORT_SQL, PAYMENTS_REPORT_SQL
 from duescope.plans.normalize import allocation_keys, label_comments, normalize_calls, normalize_payments
 from duescope.plans.reports import DEFAULT_AS_OF
 from duescope.session import scratch_path
@@ -434,3 +435,26 @@ s AS (SELECT *, sum(CASE WHEN prev IS NULL OR create_date >= prev + INTERVAL 30
                 OVER (PARTITION BY customer_id ORDER BY create_date ROWS UNBOUNDED PRECEDING) AS sid FROM l)
 SELECT customer_id, min(create_date) AS session_start, max(create_date) AS session_end, count(*) AS logins
 FROM s GROUP BY customer_id, sid"""
+
+CUSTOMER_ACTIVITY_TIMELINE_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(customer_id AS VARCHAR) AS customer_id, create_date AS event_ts, 'login' AS channel, source AS detail FROM device_logins
+  UNION ALL SELECT CAST(user_id AS VARCHAR), create_date, 'ticket', source FROM tickets
+  UNION ALL SELECT customer_id, comment_date, 'comment', candidate FROM ({Q.COMMENTS_LABELED})
+  UNION ALL SELECT customer_id, CAST(coalesce(create_date, received_date) AS TIMESTAMP), 'payment', CAST(amount AS VARCHAR)
+            FROM ({Q.PAYMENTS_TYPED_LATEST})
+  UNION ALL SELECT customer_id, start_ts, 'call', disposition FROM ({Q.CALLS_TYPED}))
+WHERE customer_id IS NOT NULL AND event_ts IS NOT NULL"""
+
+CONTACTABILITY_BY_AGENCY_SQL = f"""
+WITH a AS (SELECT {Q.key('customer_id')} AS customer_id, agency, row_number() OVER (
+             PARTITION BY {Q.key('customer_id')} ORDER BY pos_amount DESC NULLS LAST, file_name, agency NULLS FIRST) AS n
+           FROM allocation_rows WHERE {Q.key('customer_id')} IS NOT NULL)
+SELECT agency, count(*) AS customers, count(*) FILTER (WHERE contactable_vs_nc = 'Contactable') AS contactable,
+       count(*) FILTER (WHERE contactable_vs_nc = 'NC') AS not_contactable, count(*) FILTER (WHERE contactable_vs_nc IS NULL) AS no_notes,
+       count(*) FILTER (WHERE contactable_vs_nc = 'Contactable') / count(*) AS contactable_rate
+FROM a LEFT JOIN ({COMMENTS_REPORT_SQL}) USING (customer_id) WHERE n = 1 GROUP BY agency"""
+
+LOGIN_PAYMENT_CROSSTAB_SQL = f"""
+SELECT app_login, payment_count_this_month IS NOT NULL AS paid, count(*) AS customers
+FROM ({APP_LOGIN_REPORT_SQL}) JOIN ({PAYMENTS_REPORT_SQL}) USING (customer_id) GROUP BY 1, 2"""

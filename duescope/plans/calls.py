@@ -406,7 +406,3 @@ s AS (SELECT cust.customer_id, r.hour, (coalesce(ch.s, 0) + 5 * r.r) / (coalesce
 SELECT s.customer_id, arg_min(s.hour, (-s.score, s.hour)) AS best_hour, max(s.score) AS best_score,
        any_value(cust.attempts) AS attempts
 FROM s JOIN cust USING (customer_id) GROUP BY 1"""
-
-APPROX_CALLERS_EXACT_SQL = f"""
-SELECT campaign, call_day, count(*) AS attempts, count(DISTINCT customer_id) AS customers
-FROM ({_TC}) WHERE start_ts IS NOT NULL GROUP BY 1, 2"""

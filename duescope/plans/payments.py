@@ -372,5 +372,12 @@ SELECT date_trunc('month', promise_day)::DATE AS month, count(*) AS promises, co
        count(DISTINCT customer_id) AS customers
 FROM ({PTP_OUTCOMES_SQL}) GROUP BY 1"""
 
-APPROX_PAYMENT_COUNTS_SQL = f"""
-SELECT upper({Q.stripped_null('mode')}) AS mode, count(*) AS payments FROM ({_TP}) WHERE amount > 0 GROUP BY 1"""
+PTP_DUE_WORKLIST_SQL = f"""
+WITH c AS (SELECT CAST(customer_id AS VARCHAR) AS customer_id, id AS comment_id, ptp_date, create_date, row_number() OVER (
+             PARTITION BY customer_id ORDER BY create_date DESC, id DESC) AS n
+           FROM collection_comments WHERE ptp_date IS NOT NULL AND create_date < TIMESTAMP '2025-03-21')
+SELECT customer_id, comment_id, ptp_date, CAST(date_diff('day', DATE '2025-03-20', CAST(ptp_date AS DATE)) AS INTEGER) AS days_to_due
+FROM c WHERE n = 1 AND CAST(ptp_date AS DATE) BETWEEN DATE '2025-03-20' AND DATE '2025-03-23'
+  AND customer_id IN ({Q.ALLOCATION_KEYS})
+  AND NOT EXISTS (SELECT 1 FROM ({_TP}) p WHERE p.customer_id = c.customer_id AND amount IS NOT NULL
+                                            AND latest_date >= CAST(c.create_date AS DATE))"""
