@@ -22,7 +22,7 @@ from duescope.plans.normalize import allocation_keys, label_comments, normalize_
 from duescope.sources.drops import Drop, read_allocation_workbooks, read_ivr_drop, read_payment_drop
 from duescope.sources.increments import add_rows, applied_names, not_applied, stored_rows
 from duescope.sources.stages import optional_stage, store_and_reload, write_stage
-from duescope.sources.tables import TableFolder
+from duescope.sources.tables import TableFolder, empty_table, schema_of
 
 AS_OF = R.DEFAULT_AS_OF
 
@@ -127,7 +127,12 @@ def add_new_payments(rows: DataFrame, store: str) -> DataFrame:
     typed = normalize_payments(rows)
     new = not_applied(typed, store)
     add_rows(new, new, store)
-    return stored_rows(rows.sparkSession, store, typed.schema)
+    return stored_payments(rows.sparkSession, store)
+
+
+def stored_payments(spark: SparkSession, store: str) -> DataFrame:
+    """All typed payments that ``add_new_payments`` keeps in ``store``, for any payment analysis."""
+    return stored_rows(spark, store, normalize_payments(empty_table(spark, schema_of("payment_rows"))).schema)
 
 
 def add_new_calls(rows: DataFrame, store: str, date_column: str | None = None) -> DataFrame:
@@ -140,7 +145,14 @@ def add_new_calls(rows: DataFrame, store: str, date_column: str | None = None) -
     typed = normalize_calls(rows.withColumn("__day", day), keep={"report_day": "__day"})
     new = not_applied(typed, store)
     add_rows(new, new, store, partition_by=("report_day",))
-    return stored_rows(rows.sparkSession, store, typed.schema)
+    return stored_calls(rows.sparkSession, store)
+
+
+def stored_calls(spark: SparkSession, store: str) -> DataFrame:
+    """All typed calls that ``add_new_calls`` keeps in ``store``, for any call analysis: their
+    dates are not parsed again, and only the columns in use are read."""
+    none = empty_table(spark, schema_of("ivr_calls")).withColumn("__day", F.lit(None).cast("date"))
+    return stored_rows(spark, store, normalize_calls(none, keep={"report_day": "__day"}).schema)
 
 
 @dataclass

@@ -95,6 +95,18 @@ def test_a_month_of_stored_calls_reads_its_own_days(spark, scratch, capsys):
     assert "report_day" in filters and "2025-03-01" in filters
 
 
+def test_analyses_of_stored_rows_equal_those_of_raw_ones(spark, scratch):
+    t, con = TableFolder(spark, sf_dir("odd")), duck(sf_dir("odd"))
+    daily.add_new_calls(t.ivr_calls, f"{scratch}/calls")
+    daily.add_new_payments(t.payment_rows, f"{scratch}/payments")
+    typed = daily.stored_calls(spark, f"{scratch}/calls")
+    assert assert_same(calls.ivr_daily_long(typed), con, calls.IVR_DAILY_LONG_SQL) > 0
+    assert assert_same(calls.ivr_campaign_daily(typed), con, calls.IVR_CAMPAIGN_DAILY_SQL) > 0
+    paid = daily.stored_payments(spark, f"{scratch}/payments")
+    assert assert_same(payments.bounce_summary(paid), con, payments.BOUNCE_SUMMARY_SQL) > 0
+    assert daily.stored_calls(spark, f"{scratch}/none").count() == 0
+
+
 def test_file_names_with_spaces_and_signs(spark, scratch):
     names = ["week 1.csv", "50% (é)+a.csv", "Upper.CSV"]
     for i, name in enumerate(names):
