@@ -21,8 +21,10 @@ import io
 import json
 import os
 import re
+from collections import deque
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -36,9 +38,10 @@ from duescope.operators.conform import (
     payment_names,
     standard_names,
 )
-from duescope.sources.excel import WorkbookError, read_rows
+from duescope.sources.excel import WorkbookError, each_row
 
 SUPPORTED = (".csv", ".xlsx")
+ROWS_AT_ONCE = 10_000  # of a workbook, in a task's memory
 REJECT_SCHEMA = "file_name string, reason string, headers array<string>"
 
 
@@ -104,10 +107,12 @@ def _read_header(path: str, name: str) -> tuple[list[str] | None, str | None]:
                 if head is not None:
                     return head, None
                 size *= 4
-        rows = read_rows(_open_bytes(path))
-        if not rows:
+        rows = each_row(_open_bytes(path))
+        head = next(rows, None)
+        deque(rows, maxlen=0)  # damage further down makes the file unreadable as well
+        if head is None:
             return None, "unreadable"
-        return [c if c is not None else "" for c in rows[0]], None
+        return [c if c is not None else "" for c in head], None
     except (WorkbookError, csv.Error, ValueError):  # bad content; a failed read fails the job
         return None, "unreadable"
 
@@ -156,9 +161,10 @@ def _scan_xlsx(spark: SparkSession, places: dict[str, list[int]]) -> DataFrame:
     def decode(batches):
         for pdf in batches:
             for path, at in zip(pdf["path"], pdf["at"]):
-                rows = read_rows(_open_bytes(path))[1:]
-                cells = [[(r[i] or None) if 0 <= i < len(r) else None for i in at] for r in rows]
-                yield pd.DataFrame({"file_name": [_name(path)] * len(cells), "cells": cells}, columns=["file_name", "cells"])
+                rows = islice(each_row(_open_bytes(path)), 1, None)
+                while part := list(islice(rows, ROWS_AT_ONCE)):
+                    cells = [[(r[i] or None) if 0 <= i < len(r) else None for i in at] for r in part]
+                    yield pd.DataFrame({"file_name": [_name(path)] * len(cells), "cells": cells}, columns=["file_name", "cells"])
 
     return listing.mapInPandas(decode, "file_name string, cells array<string>")
 
