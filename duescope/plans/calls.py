@@ -100,26 +100,22 @@ def ivr_hangup_breakdown(calls: DataFrame) -> DataFrame:
 def ivr_attempts_to_first_answer(calls: DataFrame) -> DataFrame:
     """Attempts before the first answered call per customer and month.
 
-    Calls are counted per day first, which leaves 31 rows a month even for a
-    placeholder customer with a large part of all calls. Only the calls of the
-    first answer's own day are looked at one by one."""
+    Calls are compared with the first answer of their own day, so a placeholder
+    customer with a large part of all calls is dealt out by day; the month adds up
+    at most 31 rows."""
     c = (calls.where(F.col("customer_id").isNotNull() & F.col("start_ts").isNotNull())
          .select("customer_id", F.to_date("start_ts").alias("day"), "start_ts", "answered"))
-    daily = c.groupBy("customer_id", "day").agg(
-        F.min(F.when(F.col("answered"), F.col("start_ts"))).alias("answer_ts"), F.count(F.lit(1)).alias("n"))
+    answer = F.min(F.when(F.col("answered"), F.col("start_ts"))).over(Window.partitionBy("customer_id", "day"))
+    daily = c.withColumn("answer_ts", answer).groupBy("customer_id", "day").agg(
+        F.first("answer_ts").alias("answer_ts"), F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("start_ts") < F.col("answer_ts")).alias("n_before"))
     first = daily.groupBy("customer_id", F.trunc("day", "MM").alias("month")).agg(
         F.min("answer_ts").alias("first_answer_ts"), F.sum("n").alias("attempts"),
-        F.collect_list(F.struct("day", "n")).alias("days"))
+        F.collect_list(F.struct("day", "n", "n_before")).alias("days"))
     first_day = F.to_date("first_answer_ts")
-    earlier_days = F.aggregate(F.filter("days", lambda d: d["day"] < first_day), F.lit(0).cast("bigint"),
-                               lambda total, d: total + d["n"])
-    first = first.select("customer_id", "month", "first_answer_ts", "attempts", first_day.alias("day"),
-                         earlier_days.alias("earlier"))
-    same_day = (c.join(first.where("day is not null").select("customer_id", "day", "first_answer_ts"),
-                       ["customer_id", "day"])
-                .where("start_ts < first_answer_ts").groupBy("customer_id", "day").agg(F.count(F.lit(1)).alias("n_before")))
-    before = F.col("earlier") + F.coalesce("n_before", F.lit(0))
-    return first.join(same_day, ["customer_id", "day"], "left").select(
+    before = F.aggregate("days", F.lit(0).cast("bigint"), lambda total, d: total + F.when(d["day"] < first_day, d["n"]).when(
+        d["day"] == first_day, d["n_before"]).otherwise(0))
+    return first.select(
         "customer_id", "month", "first_answer_ts",
         F.when(F.col("first_answer_ts").isNull(), F.col("attempts")).otherwise(before).alias("attempts_before_answer"),
         "attempts")

@@ -27,3 +27,14 @@ def test_a_workbook_is_written_and_read_row_by_row():
 
     peak(10)
     assert peak(8_000) < 2 * peak(1_000)
+
+
+def test_attempts_before_the_first_answer_take_one_look_at_the_calls(spark):
+    def at(day: int, hour: int) -> dt.datetime:
+        return dt.datetime(2025, 3, day, hour)
+
+    rows = spark.createDataFrame([("a", at(1, 9), False), ("a", at(2, 8), False), ("a", at(2, 9), True), ("a", at(2, 9), False), ("a", at(3, 9), True),
+                                  ("b", at(1, 9), False), ("b", at(1, 9), None)], "customer_id string, start_ts timestamp_ntz, answered boolean")
+    found = calls.ivr_attempts_to_first_answer(rows)
+    assert plan_of(found).count("Scan") == 1
+    assert {r["customer_id"]: (r["attempts_before_answer"], r["attempts"]) for r in found.collect()} == {"a": (2, 5), "b": (2, 2)}
