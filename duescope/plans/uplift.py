@@ -87,6 +87,9 @@ def campaign_uplift(allocation: DataFrame, payments: DataFrame, logins: DataFram
                     as_of=DEFAULT_AS_OF, call_days: int = 7, horizon: int = 14) -> DataFrame:
     """Effects on payment within ``horizon`` days, of calls answered in the ``call_days`` days before
     those. Customers are compared by what was known of them before the calls."""
+    # several steps look at these, and typing the exports is most of the work
+    calls = stored_once(calls.select("customer_id", "campaign", "start_ts", "answered"), "uplift-calls")
+    payments = stored_once(payments, "uplift-payments")
     last = as_date(as_of) - _dt.timedelta(horizon)
     first = last - _dt.timedelta(call_days - 1)
     before = payment_features_at(allocation, daily_activity(payments, logins, calls, labeled), first - _dt.timedelta(1), horizon)
