@@ -38,3 +38,13 @@ def test_attempts_before_the_first_answer_take_one_look_at_the_calls(spark):
     found = calls.ivr_attempts_to_first_answer(rows)
     assert plan_of(found).count("Scan") == 1
     assert {r["customer_id"]: (r["attempts_before_answer"], r["attempts"]) for r in found.collect()} == {"a": (2, 5), "b": (2, 2)}
+
+
+def test_verdicts_are_stored_without_a_sort(spark, scratch):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    with payments.both_files_open(spark):
+        assert spark.conf.get(setting) == "2"
+    assert spark.conf.get(setting) == before
+    rows = spark.range(100).select("id", F.when(F.col("id") % 2 == 0, "even").alias("reason"))
+    assert payments.store_verdicts(rows, f"{scratch}/checked").count() == 50
