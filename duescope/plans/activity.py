@@ -56,11 +56,11 @@ def timeline_bucket(customer_id: F.Column, buckets: int) -> F.Column:
 def write_timeline(timeline: DataFrame, path: str, buckets: int = 256) -> None:
     """Store the timeline partitioned by a hash bucket of the customer and
     sorted by customer and time inside each file, so one customer's history
-    is read from one partition folder with row-group skipping. Tasks write
-    ranges of that order, which may cut a busy customer's history in several.
-    ``path`` must be new."""
+    is read from one partition folder with row-group skipping. Large buckets are
+    split among tasks, which may spread a busy customer's history over several
+    files. ``path`` must be new."""
     (timeline.withColumn("bucket", timeline_bucket(F.col("customer_id"), buckets))
-     .repartitionByRange("bucket", "customer_id", "event_ts")
+     .hint("rebalance", "bucket")
      .sortWithinPartitions("bucket", "customer_id", "event_ts")
      .write.partitionBy("bucket").parquet(path))
 

@@ -48,3 +48,17 @@ def test_verdicts_are_stored_without_a_sort(spark, scratch):
     assert spark.conf.get(setting) == before
     rows = spark.range(100).select("id", F.when(F.col("id") % 2 == 0, "even").alias("reason"))
     assert payments.store_verdicts(rows, f"{scratch}/checked").count() == 50
+
+
+def test_timeline_is_computed_once(spark, scratch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def look(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(1_000).select(F.col("id").cast("string").alias("customer_id"), F.lit(dt.datetime(2025, 3, 1)).cast("timestamp_ntz").alias("event_ts"),
+                                     F.lit("call").alias("channel"), F.lit("x").alias("detail"))
+    activity.write_timeline(rows.mapInArrow(look, rows.schema), f"{scratch}/timeline", buckets=4)
+    assert seen.value == 1_000 and activity.read_customer_timeline(spark, f"{scratch}/timeline", "7", buckets=4).count() == 1
