@@ -51,8 +51,10 @@ def with_call_verdict(rows: DataFrame) -> DataFrame:
 
 def ivr_calls_dedup(rows: DataFrame) -> DataFrame:
     """One row per call (equal in all 22 dialer columns, null equal to null),
-    with the smallest file name among its copies and the copy count."""
-    return (rows.groupBy(*IVR_COLUMNS)
+    with the smallest file name among its copies and the copy count. Calls are dealt out
+    before they are grouped: few have copies, so grouping them where they are read
+    would sort whole input files for nothing."""
+    return (rows.repartition(*IVR_COLUMNS).groupBy(*IVR_COLUMNS)
             .agg(F.min("file_name").alias("file_name"), F.count(F.lit(1)).alias("copies")))
 
 

@@ -62,3 +62,11 @@ def test_timeline_is_computed_once(spark, scratch):
                                      F.lit("call").alias("channel"), F.lit("x").alias("detail"))
     activity.write_timeline(rows.mapInArrow(look, rows.schema), f"{scratch}/timeline", buckets=4)
     assert seen.value == 1_000 and activity.read_customer_timeline(spark, f"{scratch}/timeline", "7", buckets=4).count() == 1
+
+
+def test_copies_are_grouped_after_the_calls_are_dealt_out(spark):
+    rows = spark.createDataFrame([("1",) * 22 + (f"{name}.csv",) for name in "ba"], [*IVR_COLUMNS, "file_name"])
+    found = calls.ivr_calls_dedup(rows)
+    plan = plan_of(found)
+    assert plan.count("Exchange") == 1 and plan.rindex("Exchange") > plan.rindex("Aggregate")
+    assert [(r["file_name"], r["copies"]) for r in found.collect()] == [("a.csv", 2)]
