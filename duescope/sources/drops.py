@@ -22,9 +22,10 @@ import json
 import os
 import re
 from collections import deque
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
 from itertools import islice
+from typing import BinaryIO
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,7 @@ from duescope.sources.excel import WorkbookError, each_row
 
 SUPPORTED = (".csv", ".xlsx")
 ROWS_AT_ONCE = 10_000  # of a workbook, in a task's memory
+READ_AT_ONCE = 1 << 20  # bytes of a file, as a request to remote storage takes long
 REJECT_SCHEMA = "file_name string, reason string, headers array<string>"
 
 
@@ -52,17 +54,22 @@ class Drop:
     rejects: DataFrame
 
 
-def _open_bytes(path: str, limit: int | None = None) -> bytes:
+def _open(path: str) -> BinaryIO:
+    """A file, open for reading at any place."""
     if "://" in path and not path.startswith("file:"):
         from pyarrow import fs
         filesystem, p = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
-        with filesystem.open_input_stream(p) as f:
-            return f.read(limit) if limit else f.read()
+        return io.BufferedReader(filesystem.open_input_file(p), READ_AT_ONCE)
     local = path[5:] if path.startswith("file:") else path
     while local.startswith("//"):
         local = local[1:]
-    with open(local, "rb") as f:
-        return f.read(limit) if limit else f.read()
+    return open(local, "rb", READ_AT_ONCE)
+
+
+def _workbook_rows(path: str) -> Iterator[list[str | None]]:
+    """The rows of a workbook, read from storage as they are taken."""
+    with _open(path) as file:
+        yield from each_row(file)
 
 
 def list_drop(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
@@ -102,12 +109,13 @@ def _read_header(path: str, name: str) -> tuple[list[str] | None, str | None]:
         if ext == ".csv":
             size = 1 << 16
             while True:
-                data = _open_bytes(path, size)
+                with _open(path) as file:
+                    data = file.read(size)
                 head = _csv_header(data, whole=len(data) < size)
                 if head is not None:
                     return head, None
                 size *= 4
-        rows = each_row(_open_bytes(path))
+        rows = _workbook_rows(path)
         head = next(rows, None)
         deque(rows, maxlen=0)  # damage further down makes the file unreadable as well
         if head is None:
@@ -161,7 +169,7 @@ def _scan_xlsx(spark: SparkSession, places: dict[str, list[int]]) -> DataFrame:
     def decode(batches):
         for pdf in batches:
             for path, at in zip(pdf["path"], pdf["at"]):
-                rows = islice(each_row(_open_bytes(path)), 1, None)
+                rows = islice(_workbook_rows(path), 1, None)
                 while part := list(islice(rows, ROWS_AT_ONCE)):
                     cells = [[(r[i] or None) if 0 <= i < len(r) else None for i in at] for r in part]
                     yield pd.DataFrame({"file_name": [_name(path)] * len(cells), "cells": cells}, columns=["file_name", "cells"])

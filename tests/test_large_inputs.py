@@ -2,13 +2,15 @@
 
 import datetime as dt
 import io
+import os
 import tracemalloc
 
+import pytest
 from pyspark.sql import functions as F
 
 from duescope.operators.conform import IVR_COLUMNS
 from duescope.plans import activity, calls, payments
-from duescope.sources.excel import each_row, save_workbook
+from duescope.sources.excel import WorkbookError, each_row, save_workbook, write_workbook
 
 
 def plan_of(df) -> str:
@@ -29,6 +31,25 @@ def test_a_workbook_is_written_and_read_row_by_row():
     assert peak(8_000) < 2 * peak(1_000)
 
 
+def test_a_workbook_is_read_from_its_file_as_rows_are_taken(tmp_path):
+    path = tmp_path / "book.xlsx"
+    with open(path, "wb") as file:
+        save_workbook(file, ["customer_id"], ([os.urandom(500).hex()] for _ in range(4_000)))
+    tracemalloc.start()
+    with open(path, "rb") as file:
+        assert sum(1 for _ in each_row(file)) == 4_001
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < path.stat().st_size / 2
+
+
+def test_a_workbook_without_its_beginning_is_unreadable(tmp_path):
+    path = tmp_path / "book.xlsx"
+    path.write_bytes(write_workbook(["customer_id"], [["7"]])[100:])  # damage made up for the test
+    with open(path, "rb") as file, pytest.raises(WorkbookError):
+        list(each_row(file))
+
+
 def test_attempts_before_the_first_answer_take_one_look_at_the_calls(spark):
     def at(day: int, hour: int) -> dt.datetime:
         return dt.datetime(2025, 3, day, hour)
