@@ -125,8 +125,7 @@ def day_dir(stage_dir: str, as_of) -> str:
 def add_new_payments(rows: DataFrame, store: str) -> DataFrame:
     """Add the payment files that ``store`` lacks; returns all its typed payments."""
     typed = normalize_payments(rows)
-    new = not_applied(typed, store)
-    add_rows(new, new, store)
+    add_rows(not_applied(typed, store), store)
     return stored_payments(rows.sparkSession, store)
 
 
@@ -143,8 +142,7 @@ def add_new_calls(rows: DataFrame, store: str, date_column: str | None = None) -
     file joins its own day."""
     day = F.to_date(parse_timestamp(date_column or pick_date_column(rows.columns)))
     typed = normalize_calls(rows.withColumn("__day", day), keep={"report_day": "__day"})
-    new = not_applied(typed, store)
-    add_rows(new, new, store, partition_by=("report_day",))
+    add_rows(not_applied(typed, store), store, partition_by=("report_day",))
     return stored_calls(rows.sparkSession, store)
 
 

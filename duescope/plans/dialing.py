@@ -132,7 +132,7 @@ def add_to_reach(calls: DataFrame, store: str) -> None:
     answered = new.where(F.col("answered") & F.col("customer_id").isNotNull() & F.col("start_ts").isNotNull())
     summaries = answered.groupBy(F.to_date("start_ts").alias("day"), "campaign").agg(
         F.count(F.lit(1)).alias("answered_calls"), F.hll_sketch_agg("customer_id", F.lit(14)).alias("customers"))
-    add_rows(summaries.withColumn("file_name", F.lit(None).cast("string")), new, store)
+    add_rows(summaries.withColumn("file_name", F.lit(None).cast("string")), store, new)
 
 
 def reach_over_periods(summaries: DataFrame, periods: list[tuple]) -> DataFrame:

@@ -125,13 +125,18 @@ def _read_header(path: str, name: str) -> tuple[list[str] | None, str | None]:
         return None, "unreadable"
 
 
+def _a_task_each(spark: SparkSession, files: list[tuple], schema: str) -> DataFrame:
+    """The listed files, each dealt to a task of its own: they differ in size, and a workbook cannot be split."""
+    listed = spark.createDataFrame([(i, *file) for i, file in enumerate(files)], f"place int, {schema}")
+    return listed.repartitionById(max(1, len(files)), "place")
+
+
 def discover_headers(spark: SparkSession, files: list[tuple[str, str]]) -> list[tuple[str, str, list | None, str | None]]:
     """Header row of every file, read in parallel tasks. Returns (path, name,
     headers, reject reason) per file; only header text reaches the driver."""
     if not files:
         return []
-    listing = spark.createDataFrame(files, "path string, name string").repartition(
-        max(1, min(len(files), spark.sparkContext.defaultParallelism * 4)))
+    listing = _a_task_each(spark, files, "path string, name string")
 
     def headers(batches):
         for pdf in batches:
@@ -163,8 +168,7 @@ def _scan_csv(spark: SparkSession, places: dict[str, list[int]], width: int) ->
 
 def _scan_xlsx(spark: SparkSession, places: dict[str, list[int]]) -> DataFrame:
     """The same for workbooks, decoded by tasks."""
-    listing = spark.createDataFrame(list(places.items()), "path string, at array<int>").repartition(
-        max(1, min(len(places), spark.sparkContext.defaultParallelism * 4)))
+    listing = _a_task_each(spark, list(places.items()), "path string, at array<int>")
 
     def decode(batches):
         for pdf in batches:

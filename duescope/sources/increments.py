@@ -45,13 +45,16 @@ def not_applied(rows: DataFrame, store: str) -> DataFrame:
     return rows.join(known, F.col("file_name").eqNullSafe(F.col("__known")), "left_anti")
 
 
-def add_rows(rows: DataFrame, files: DataFrame, store: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Add ``rows``, then list the ``file_name`` of ``files`` as applied."""
+def add_rows(rows: DataFrame, store: str, files: DataFrame | None = None, partition_by: tuple[str, ...] = ()) -> None:
+    """Add ``rows``, then list the ``file_name`` of ``files`` as applied; without ``files``, that
+    of the rows as they were stored, so that the exports are not read again for it."""
     run = f"run-{uuid.uuid4().hex}"
     root = store.rstrip("/")
     if partition_by:  # whole partitions to a task, large ones split
         rows = rows.hint("rebalance", *partition_by)
     rows.withColumn(RUN, F.lit(run)).write.mode("append").partitionBy(RUN, *partition_by).parquet(f"{root}/rows")
+    if files is None:
+        files = rows.sparkSession.read.schema(APPLIED_SCHEMA).parquet(f"{root}/rows").where(F.col(RUN) == run)
     # one output file, so that the list names all files of the run or none
     names = files.select("file_name").distinct().withColumn(RUN, F.lit(run))
     names.coalesce(1).write.mode("append").parquet(f"{root}/applied")

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from duescope.operators.conform import IVR_COLUMNS
 from duescope.plans import activity, calls, payments
+from duescope.sources.drops import _a_task_each
 from duescope.sources.excel import WorkbookError, each_row, save_workbook, write_workbook
+from duescope.sources.increments import add_rows, applied_names, stored_rows
 
 
 def plan_of(df) -> str:
@@ -85,6 +87,26 @@ def test_timeline_is_computed_once(spark, scratch):
     assert seen.value == 1_000 and activity.read_customer_timeline(spark, f"{scratch}/timeline", "7", buckets=4).count() == 1
 
 
+def test_new_exports_are_read_once(spark, scratch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def look(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(100).select("id", F.when(F.col("id") % 4 > 0, F.concat(F.lit("f"), F.col("id") % 4)).alias("file_name"))
+    add_rows(rows.mapInArrow(look, rows.schema), scratch)
+    assert seen.value == 100 and applied_names(spark, scratch) == {None, "f1", "f2", "f3"}
+    add_rows(rows.where("false"), scratch)
+    assert stored_rows(spark, scratch, rows.schema).count() == 100
+
+
+def test_each_listed_file_has_its_own_task(spark):
+    dealt = _a_task_each(spark, [(f"{i}.xlsx",) for i in range(40)], "path string")
+    assert dealt.groupBy(F.spark_partition_id()).count().where("count = 1").count() == 40
+
+
 def test_copies_are_grouped_after_the_calls_are_dealt_out(spark):
     rows = spark.createDataFrame([("1",) * 22 + (f"{name}.csv",) for name in "ba"], [*IVR_COLUMNS, "file_name"])
     found = calls.ivr_calls_dedup(rows)
